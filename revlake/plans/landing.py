@@ -188,3 +188,14 @@ def run_date_validation(spark: SparkSession, folder: str) -> DataFrame:
             .select("run_id", "run_date", F.col("run_day").isNotNull().alias("valid"), "run_day",
                     F.year("run_day").alias("ingest_year"), F.month("run_day").alias("ingest_month"),
                     F.dayofmonth("run_day").alias("ingest_day")))
+
+
+def landing_json_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    """Land rows as JSON Lines per run day, then read them back strictly with the declared schema."""
+    from revlake.sources.landing import land_json, read_landing
+    from revlake.sources.paths import fresh_dir
+
+    landed = _landed(spark, folder)
+    path = fresh_dir(spark, "landing")
+    land_json(landed, path)
+    return read_landing(spark, path, landed.schema)

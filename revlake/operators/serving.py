@@ -32,7 +32,7 @@ def check_primary_key(rows: DataFrame, key: str = KEY, shown: int = 20) -> None:
 
 def _later(a: F.Column, b: F.Column) -> F.Column:
     """a > b with null earliest."""
-    return (a.isNotNull() & b.isNull()) | (a > b)
+    return (a.isNotNull() & b.isNull()) | F.coalesce(a > b, F.lit(False))
 
 
 def reconcile(serving: DataFrame, expected: DataFrame) -> DataFrame:

@@ -43,3 +43,21 @@ def test_details_retry_and_report_failures(spark):
     by_id = {r["bike_id"]: r for r in details}
     assert by_id[9]["body"] is None and by_id[9]["attempts"] == 3 and by_id[9]["status_code"] == 404
     assert json.loads(by_id[7]["body"])["bike"]["id"] == 7
+
+
+def test_live_crawl_lands_records_and_names_failures(spark, tmp_path):
+    from revlake.plans.cycle import CrawlFailed
+    from revlake.plans.live import collect_live
+    from revlake.sources.landing import read_landing
+
+    landing = str(tmp_path / "landing")
+    with pytest.raises(CrawlFailed, match="bikes/9"):
+        collect_live(spark, "https://api.invalid/search", "https://api.invalid/bikes/{}", landing,
+                     run_id=1, run_date="2024-4-9", transport=FakeApi(150), policy=NO_WAIT, fetchers=2)
+    from revlake.operators.crawl import DETAIL_RECORD
+    from pyspark.sql import types as T
+    schema = T.StructType([T.StructField("run_id", T.LongType()), T.StructField("run_date", T.StringType()),
+                           T.StructField("listing", T.StringType()), T.StructField("page", T.IntegerType()),
+                           T.StructField("slot", T.IntegerType()), *DETAIL_RECORD.fields])
+    landed = read_landing(spark, landing, schema)
+    assert sorted(r["id"] for r in landed.collect()) == [i for i in range(150) if i != 9]

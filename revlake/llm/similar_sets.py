@@ -212,7 +212,7 @@ def compare_families(keyed: DataFrame, wanted: DataFrame, width: int, bands: Ban
         return sets
 
     arrays = add_columns(keyed, start, "shingles binary", ("text", "row"), ("row",)).where("shingles is not null")
-    low = F.udf(bands.starts, "array<int>")
+    low = F.udf(lambda size: bands.starts(size), "array<int>")
     sizes = wanted.select("size").distinct().select("size", F.explode(low("size")).alias("band"))
     placed = wanted.join(sizes, "size").select("root", "band", "class", "row", "size")
     slices = (placed.groupBy("root", "band").agg(F.sum("size").alias("all"), F.count("*").alias("members"))

@@ -10,17 +10,16 @@ term discloses ``log(p(e|t) / p(e)) / -log p(e)`` of what there is to know about
 
 from __future__ import annotations
 
-import hashlib
 import re
 import zlib
 from collections import Counter
 from collections.abc import Iterable
-from itertools import compress
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from revlake.llm.graphs import saved
 from revlake.llm.rows import add_columns, by_row
 
 KINDS = ("email", "ip", "card", "phone", "term")
@@ -103,15 +102,13 @@ def disclosing_terms(documents: DataFrame, min_disclosure: float = 0.9, min_cont
     it stands near in ``min_contexts`` independent contexts or more.  All
     documents count, in the pairs as in the terms' own frequencies.
     """
-    pairs = (add_columns(documents, lambda: by_row(near_terms),
-                         "pairs array<struct<entity:long, term:string, context:long>>", keep=())
-             .select(F.inline("pairs")))
-    close = (pairs.groupBy("entity", "term", "context").agg(F.count("*").alias("n"))
-             .groupBy("entity", "term").agg(F.sum("n").alias("together"), F.count("*").alias("contexts"))
-             .where(F.col("contexts") >= min_contexts)).persist()
+    pairs = saved(add_columns(documents, lambda: by_row(near_terms),
+                              "pairs array<struct<entity:long, term:string, context:long>>", keep=())
+                  .select(F.inline("pairs")).groupBy("entity", "term", "context").agg(F.count("*").alias("n"))
+                  .groupBy("entity", "term").agg(F.sum("n").alias("together"), F.count("*").alias("contexts")),
+                  "entity-terms")
+    close = pairs.where(F.col("contexts") >= min_contexts)
     buckets = close.select((F.crc32("term") % BUCKETS).alias("bucket")).distinct().toArrow()["bucket"].to_numpy()
-    if not len(buckets):
-        return close.select("term", F.lit(1.0).alias("disclosure"))
     wanted = np.zeros(BUCKETS, bool)
     wanted[buckets] = True
 
@@ -127,13 +124,12 @@ def disclosing_terms(documents: DataFrame, min_disclosure: float = 0.9, min_cont
     alone = (add_columns(documents, count, "terms array<struct<term:string, n:long>>", keep=())
              .select(F.inline("terms")).groupBy("term").agg(F.sum("n").alias("alone")))
     total = max(2, documents.select("doc_id").count())
-    entities = (pairs.select("entity", "term").join(close.select("entity").distinct(), "entity", "left_semi")
-                .groupBy("entity", "term").count().groupBy("entity").agg(F.max("count").alias("size")))
+    entities = pairs.groupBy("entity").agg(F.max("together").alias("size"))
     share = F.least(F.col("size"), F.lit(total - 1)) / total
     given = F.least(F.col("together") / F.col("alone"), F.lit(1.0))
-    return (close.join(alone, "term").join(entities, "entity")
-            .groupBy("term").agg(F.max(1 - F.ln(given) / F.ln(share)).alias("disclosure"))
-            .where(F.col("disclosure") >= min_disclosure))
+    return saved(close.join(alone, "term").join(entities, "entity")
+                 .groupBy("term").agg(F.max(1 - F.ln(given) / F.ln(share)).alias("disclosure"))
+                 .where(F.col("disclosure") >= min_disclosure), "disclosing-terms")
 
 
 def generalise(text: str, spans: Iterable[Span]) -> str:

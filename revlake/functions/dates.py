@@ -31,7 +31,7 @@ def parse_run_date(c: Column | str) -> Column:
     (``2024-4-1`` and ``2024-04-01`` agree) and impossible dates such as
     ``2023-13-45`` or ``2024-02-30`` give null.
     """
-    text = F.trim(_col(c))
+    text = F.regexp_replace(_col(c), r"^\s+|\s+\z", "")
     parts = [F.regexp_extract(text, RUN_DATE_PATTERN, i) for i in (1, 2, 3)]
     canonical = F.concat_ws("-", parts[0], F.lpad(parts[1], 2, "0"), F.lpad(parts[2], 2, "0"))
     return F.when(text.rlike(RUN_DATE_PATTERN), F.try_to_date(canonical, "yyyy-MM-dd"))
@@ -41,7 +41,7 @@ def parse_run_date_text(text: str | None) -> date | None:
     """Python twin of :func:`parse_run_date` for dates typed by a caller."""
     if text is None:
         return None
-    match = re.fullmatch(r"([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})", text.strip(" "))
+    match = re.fullmatch(r"([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})", text.strip(" \t\n\v\f\r"))
     if not match:
         return None
     try:

@@ -69,9 +69,9 @@ def primary_key_check(spark: SparkSession, folder: str, run_day: date = date(202
 
 
 def manufacturer_name_variants(spark: SparkSession, folder: str) -> DataFrame:
-    """Manufacturer spellings that differ only in case or white space."""
+    """Manufacturer spellings that differ only in case or white space; blank names share the empty one."""
     spellings = (_landed(spark, folder).where(F.col("manufacturer_name").isNotNull())
-                 .groupBy(normalize_name("manufacturer_name").alias("manufacturer"), "manufacturer_name")
+                 .groupBy(F.coalesce(normalize_name("manufacturer_name"), F.lit("")).alias("manufacturer"), "manufacturer_name")
                  .agg(F.count(F.lit(1)).alias("_rows")))
     return (spellings.groupBy("manufacturer")
             .agg(F.count(F.lit(1)).cast("int").alias("variants"),

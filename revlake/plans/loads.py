@@ -18,7 +18,6 @@ from revlake.sources.history import (
     append_history,
     history_or_empty,
     history_schema,
-    read_history,
 )
 from revlake.sources.paths import fresh_dir
 from revlake.sources.tables import read_table
@@ -82,16 +81,16 @@ def load_landed(spark: SparkSession, landed: DataFrame, history_path: str,
     nulls = run_days_of(landed, spec)
     days = sorted(nulls)
     record = history_schema(landed.schema, spec)
-    if stored is None:
-        stored = history_or_empty(spark, history_path, record)
+    base = stored
     for d in days:
         if nulls.get(d):
             log.info("load %s: dropped %d rows with a null %s", d, nulls[d], spec.key)
     for start in range(0, len(days), DAYS_PER_PASS):
         chunk = days[start:start + DAYS_PER_PASS]
-        if start:
-            stored = read_history(spark, history_path) if stored is None else stored.unionByName(
-                read_history(spark, history_path), allowMissingColumns=True)
+        if base is None or start:
+            stored = history_or_empty(spark, history_path, record)
+            if base is not None:
+                stored = base.unionByName(stored, allowMissingColumns=True)
         appended = plan_load(stored, landed, chunk, spec, skew)
         if stored.columns:
             appended = align_to(appended, stored.schema)
@@ -99,8 +98,9 @@ def load_landed(spark: SparkSession, landed: DataFrame, history_path: str,
     return LoadResult(days, {d: nulls.get(d, 0) for d in days})
 
 
-def _ingested_on(history: DataFrame, days: list[date], spec: HistorySpec = DEFAULT_SPEC) -> DataFrame:
+def ingested_on(history: DataFrame, days: list[date], spec: HistorySpec = DEFAULT_SPEC) -> DataFrame:
     y, m, d = (F.col(c) for c in spec.ingest_date)
+    """The rows of ``history`` that were first stored on one of ``days``, read from their folders only."""
     cond = F.lit(False)
     for day in days:
         cond = cond | ((y == day.year) & (m == day.month) & (d == day.day))
@@ -112,17 +112,17 @@ def initial_load(spark: SparkSession, folder: str) -> DataFrame:
     landed = read_table(spark, folder, "landing_records")
     path = fresh_dir(spark, "initial_load")
     load_landed(spark, landed, path)
-    return read_history(spark, path)
+    return history_or_empty(spark, path, history_schema(landed.schema))
 
 
 def incremental_load(spark: SparkSession, folder: str) -> DataFrame:
     """Append the unseen versions of every landed run day onto the stored history.
 
     Returns only the appended rows, read back from the folder they were
-    appended to.
+    appended to; none if every version is stored already.
     """
     landed = read_table(spark, folder, "landing_records")
     stored = read_table(spark, folder, "record_history")
     path = fresh_dir(spark, "incremental_load")
     load_landed(spark, landed, path, stored=stored)
-    return read_history(spark, path).select(*stored.columns)
+    return history_or_empty(spark, path, stored.schema).select(*stored.columns)

@@ -11,7 +11,6 @@ from revlake.operators import serving as ops
 from revlake.operators.snapshots import serving_snapshot
 from revlake.operators.versions import latest_per_key
 from revlake.sources import catalog, jdbc
-from revlake.sources.history import read_history
 from revlake.sources.paths import fresh_dir, fresh_name
 from revlake.sources.tables import read_table
 from revlake.spec import INGEST_DATE_COLUMNS
@@ -140,5 +139,5 @@ def history_compaction(spark: SparkSession, folder: str) -> DataFrame:
     catalog.ensure_database(spark, PUBLISH_DATABASE, fresh_dir(spark, "catalog"))
     catalog.create_external_table(spark, history.repartition(16), name, fresh_dir(spark, "history"),
                                   list(INGEST_DATE_COLUMNS))
-    location = compact_table(spark, name)
-    return read_history(spark, location).select(*history.columns)
+    compact_table(spark, name)
+    return spark.table(name).select(*history.columns)

@@ -117,3 +117,19 @@ def test_type_that_cannot_be_kept_fails(spark):
     assert widened.schema["id"].dataType == T.LongType()
     assert widened.columns == ["id", "year", "extra"]
     assert widened.where(F.col("year").isNull()).count() == 1
+
+
+def test_nothing_new_over_many_days_appends_nothing(spark, tmp_path):
+    path, old = str(tmp_path / "history"), [(f"2023-1-{day}", day, 1, 100, "a") for day in range(1, 32)]
+    load_landed(spark, landed(spark, old[:1]), path)
+    stored = read_history(spark, path)
+    again = str(tmp_path / "again")
+    load_landed(spark, landed(spark, old), again, stored=stored)
+    assert history_or_empty(spark, again, stored.schema).count() == 0
+    late = str(tmp_path / "late")
+    load_landed(spark, landed(spark, [*old, ("2023-2-1", 40, 1, 200, "b"), ("2023-2-2", 41, 1, 200, "b")]), late, stored=stored)
+    assert history_of(spark, late) == {(1, 200): (2, "b")}
+
+
+def test_run_date_between_tabs():
+    assert parse_run_date_text("\t2024-4-1\n") == date(2024, 4, 1)

@@ -60,15 +60,15 @@ def reach_roots(nodes: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
     steps = [saved(up, "reply-steps")]
     longest = nodes.groupBy("tree").count().agg(F.max("count")).first()[0] or 0
     for _ in range(int(longest).bit_length()):
-        low = steps[-1]
-        if low.where("above is not null").isEmpty():
+        low, rooted = steps[-1].where("above is not null"), steps[-1].where("above is null")
+        if low.isEmpty():
             break
-        high = low.select(F.col("tree").alias("t"), F.col("id").alias("i"), F.col("above").alias("next"),
+        high = steps[-1].select(F.col("tree").alias("t"), F.col("id").alias("i"), F.col("above").alias("next"),
                           F.col("score").alias("more"), F.col("depth").alias("further"))
-        steps.append(saved(
+        steps.append(saved(rooted.unionByName(
             low.join(high, low["tree"].eqNullSafe(high["t"]) & (low["above"] == high["i"]), "left").select(
                 "tree", "id", F.col("next").alias("above"), (F.col("score") + F.coalesce("more", F.lit(0.0))).alias("score"),
-                (F.col("depth") + F.coalesce("further", F.lit(0))).alias("depth")), "reply-steps"))
+                (F.col("depth") + F.coalesce("further", F.lit(0))).alias("depth"))), "reply-steps"))
     return steps[-1].where("above is null"), steps
 
 
@@ -93,7 +93,7 @@ def format_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
         above = step.select(F.col("tree").alias("t"), F.col("id").alias("i"), "above").where("above is not null")
         further = path.join(above, path["tree"].eqNullSafe(above["t"]) & (path["id"] == above["i"])).select(
             "tree", "branch", F.col("above").alias("id"), (F.col("depth") - (1 << number)).alias("depth"))
-        path = path.union(further)
+        path = saved(path.union(further), "reply-paths")
 
     words = messages.select(F.col("tree").alias("t"), F.col("id").alias("i"), F.coalesce("role", F.lit("")).alias("role"),
                             escape(F.coalesce("text", F.lit(""))).alias("said"))

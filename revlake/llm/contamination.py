@@ -20,7 +20,7 @@ from revlake.llm.rows import add_columns, by_row, free_name
 WINDOW = 10
 #: Characters of benchmark text sent to the tasks at once; more go in further passes.
 CHARS_PER_PASS = 50_000_000
-WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 #: Lower case for A-Z, and a space for every other ASCII byte that is in no word.
 NORMAL = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b > 127 else 32 for b in range(256))
 

@@ -138,7 +138,7 @@ def test_benchmark_windows_equal_brute_force(spark, corpus, odd_texts, monkeypat
 
 def test_benchmark_passages_are_cut_out(spark):
     passage = " ".join(f"w{n}" for n in range(15))
-    around = " ".join(f"own{n}" for n in range(40))
+    around = " ".join(f"OWN{n}-Part" for n in range(40))
     rows = [(1, f"{around}, {passage}! {around}", "x"), (2, passage, "x"), (3, around, "x"), (4, None, "x")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, overlap string")
     found = contamination.remove_overlap(docs, spark.createDataFrame([(1, passage)], "item_id long, text string"))

@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 #: Characters handed to a function at once; a longer text comes alone and whole.
-CHARS_PER_CALL = 4_000_000
+CHARS_PER_CALL = 2_000_000
 
 
 def bounded(batch: pa.RecordBatch, place: int) -> Iterator[pa.RecordBatch]:

@@ -25,7 +25,7 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 #: How texts are split before merging: contractions, words, numbers, other signs, white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Pieces a task remembers, and the longest piece merged together with others.
-REMEMBERED, SHORT = 400_000, 64
+REMEMBERED, SHORT = 200_000, 64
 NONE = np.iinfo(np.int32).max
 
 

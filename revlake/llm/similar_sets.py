@@ -19,14 +19,14 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlake.llm.graphs import connected_components, saved
 from revlake.llm.rows import add_columns
 
 #: Words whose hash a task remembers.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 #: Each size band is so much wider than the one below.
 BAND_GROWTH = 1.25
 #: Parts beyond those that similar sets can differ in.
@@ -165,19 +165,27 @@ def near_duplicates(documents: DataFrame, width: int = 5, threshold: float = 0.8
     keyed = documents.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
 
     def profile():
-        hashes = WordHashes()
+        hashes, seen = WordHashes(), set()
+
+        def parts_once(name, found):
+            """A class's parts when the task first meets it: copies of one text add nothing."""
+            if name in seen:
+                return signed(found[:0])
+            seen.add(name)
+            return signed(bands.part_hashes(found))
 
         def describe(texts):
             sets = [shingle_set(text, hashes, width) for text in texts]
             names = [int(signed(mixed(found + np.uint64(len(found))).sum(keepdims=True))[0]) if len(found) else None for found in sets]
-            return [*map(len, sets)], names, [signed(bands.part_hashes(found)) for found in sets]
+            return [*map(len, sets)], names, [*map(parts_once, names, sets)]
         return describe
 
     profiles = saved(add_columns(keyed, profile, "n_shingles long, class long, parts array<long>",
                                  keep=("doc_id", "row")), "shingle-profiles")
     parts = profiles.select("class", F.explode("parts").alias("part"))
-    shared = parts.groupBy("part").agg(F.min("class").alias("a"), F.max("class").alias("last")).where("a < last")
-    edges = parts.join(shared, "part").select("a", F.col("class").alias("b"))
+    same = Window.partitionBy("part")
+    edges = (parts.select("part", F.col("class").alias("b"), F.min("class").over(same).alias("a"),
+                          F.max("class").over(same).alias("last")).where("a < last").select("a", "b"))
     families = saved(connected_components(edges), "families")
 
     wanted = saved(profiles.groupBy("class").agg(F.min("row").alias("row"), F.first("n_shingles").alias("size"))

@@ -4,22 +4,24 @@ An exact join by Jaccard similarity.  Sets that are equal are one class from the
 start.  For two classes of similarity ``t`` the sets differ in at most
 ``(1 - t) / (1 + t)`` of their joint size; cut the hash space into a few more
 parts than that and at least one part holds the same shingles in both.  Hashes
-of the parts therefore find every pair, and hardly any other: a passage that many
-documents share is spread over all parts and makes none of them equal.
+of the parts therefore find every pair.  Classes that hang together by such parts
+form families, which also hold sets that only share a passage.
 
-Classes that hang together by such parts form families.  A family is compared in
-tiles, one for each size band, where the bit counts of hashed signatures bound
-the overlap from above before two sorted arrays are intersected.
+Families are compared in tiles, one for each size band.  First come hashed bitmap
+signatures alone, a small part of the sets' bytes: their bit counts bound the
+overlap from above and break a family into those sets that may be similar.  The
+sorted arrays of what is left are then intersected.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlake.llm.graphs import connected_components, saved
@@ -31,7 +33,8 @@ REMEMBERED = 200_000
 BAND_GROWTH = 1.25
 #: Parts beyond those that similar sets can differ in.
 SPARE_PARTS = 2
-SIGNATURE_BITS = 1024
+#: Sets in one slice of a tile of signatures.
+SETS_PER_SLICE = 8_000
 #: Shingles in one slice of a tile; larger tiles are compared slice by slice.
 SHINGLES_PER_SLICE = 1_000_000
 #: Buckets of the filter for rows to read again; its size does not grow with the corpus.
@@ -89,6 +92,14 @@ class Bands:
         """Largest size in the band that starts at ``low``."""
         return max(low, int(np.ceil(low * BAND_GROWTH)) - 1)
 
+    def bits(self, low: int) -> int:
+        """Length of the signatures compared in the band that starts at ``low``, a power of two."""
+        return max(256, 1 << (2 * self.end(low) - 1).bit_length())
+
+    def signature(self, found: np.ndarray) -> bytes:
+        """The signature of a set for the highest of its bands; those of the lower bands fold out of it."""
+        return parities(found, self.bits(self.starts(len(found))[-1])).tobytes()
+
     def differences(self, size: int, other: int) -> int:
         """Most elements that only one of two similar sets of these sizes can have."""
         return int((size + other) * (1 - self.threshold) / (1 + self.threshold) + 1e-9)
@@ -122,25 +133,53 @@ def overlap(left: np.ndarray, right: np.ndarray) -> int:
     return int((right[np.minimum(place, len(right) - 1)] == left).sum())
 
 
+def parities(found: np.ndarray, bits: int) -> np.ndarray:
+    """A bitmap that tells whether an odd number of a set's shingles falls on each bit."""
+    return np.packbits((np.bincount((found & np.uint64(bits - 1)).astype(int), minlength=bits) & 1).astype(bool))
+
+
+def folded(signature: bytes, bits: int) -> np.ndarray:
+    """A signature shortened to ``bits``, as if it had been made with that length."""
+    return np.bitwise_xor.reduce(np.frombuffer(signature, np.uint8).reshape(-1, bits // 8), axis=0)
+
+
+def possible_pairs(signatures: np.ndarray, sizes: np.ndarray, threshold: float) -> Iterator[tuple[int, np.ndarray]]:
+    """Each set and the ones before it that may be similar; ``sizes`` ascend.
+
+    Two sets differ in at least as many shingles as their signatures in bits.
+    """
+    words = signatures.view(np.uint64)
+    for row in range(1, len(sizes)):
+        first = np.searchsorted(sizes, sizes[row] * threshold - 1e-9)
+        apart = np.bitwise_count(words[first:row] ^ words[row]).sum(1, dtype=np.int32)
+        joint = sizes[first:row] + sizes[row]
+        yield row, first + np.flatnonzero(apart * (1 + threshold) <= joint * (1 - threshold) + 1e-9)
+
+
+def possible_links(signatures: np.ndarray, sizes: np.ndarray, threshold: float) -> list[tuple[int, int]]:
+    """Pairs that connect all sets which pairs of possibly similar sets connect; ``sizes`` ascend."""
+    group, links = np.arange(len(sizes)), []
+    for row, near in possible_pairs(signatures, sizes, threshold):
+        names, place = np.unique(group[near], return_index=True)
+        links += [(int(other), row) for other in near[place]]
+        if len(names) > 1:
+            group[:row][np.isin(group[:row], names)] = names[0]
+        if len(names):
+            group[row] = names[0]
+    return links
+
+
 def links_in_tile(sets: list[np.ndarray], threshold: float) -> list[tuple[int, int]]:
     """Pairs of similar sets that connect all sets which similar pairs connect.
 
-    The bits of a signature tell whether an odd number of shingles falls on them,
-    so two sets differ in at least as many shingles as bits.  Pairs that this
-    bound or their sizes rule out, or that are connected already, are skipped.
+    Pairs that signatures or sizes rule out, or that are connected already, are skipped.
     """
     order = sorted(range(len(sets)), key=lambda number: len(sets[number]))
     sizes = np.array([len(sets[number]) for number in order])
-    bits = np.zeros((len(sets), SIGNATURE_BITS), bool)
-    for row, number in enumerate(order):
-        bits[row] = np.bincount((sets[number] & np.uint64(SIGNATURE_BITS - 1)).astype(int), minlength=SIGNATURE_BITS) & 1
-    signature = np.packbits(bits, axis=1).view(np.uint64)
+    bits = Bands(threshold).bits(int(sizes[-1]))
+    signatures = np.array([parities(sets[number], bits) for number in order])
     group, links = np.arange(len(sets)), []
-    for row in range(1, len(sets)):
-        first = np.searchsorted(sizes, sizes[row] * threshold - 1e-9)
-        apart = np.bitwise_count(signature[first:row] ^ signature[row]).sum(1, dtype=np.int64)
-        joint = sizes[first:row] + sizes[row]
-        near = first + np.flatnonzero(apart * (1 + threshold) <= joint * (1 - threshold) + 1e-9)
+    for row, near in possible_pairs(signatures, sizes, threshold):
         for other in near[::-1]:
             if group[other] == group[row]:
                 continue
@@ -167,20 +206,20 @@ def near_duplicates(documents: DataFrame, width: int = 5, threshold: float = 0.8
     def profile():
         hashes, seen = WordHashes(), set()
 
-        def parts_once(name, found):
-            """A class's parts when the task first meets it: copies of one text add nothing."""
-            if name in seen:
-                return signed(found[:0])
+        def once(name, found):
+            """A class's parts and signature when the task first meets it: copies of one text add nothing."""
+            if name is None or name in seen:
+                return signed(found[:0]), None
             seen.add(name)
-            return signed(bands.part_hashes(found))
+            return signed(bands.part_hashes(found)), bands.signature(found)
 
         def describe(texts):
             sets = [shingle_set(text, hashes, width) for text in texts]
             names = [int(signed(mixed(found + np.uint64(len(found))).sum(keepdims=True))[0]) if len(found) else None for found in sets]
-            return [*map(len, sets)], names, [*map(parts_once, names, sets)]
+            return [*map(len, sets)], names, *zip(*map(once, names, sets))
         return describe
 
-    profiles = saved(add_columns(keyed, profile, "n_shingles long, class long, parts array<long>",
+    profiles = saved(add_columns(keyed, profile, "n_shingles long, class long, parts array<long>, signature binary",
                                  keep=("doc_id", "row")), "shingle-profiles")
     parts = profiles.select("class", F.explode("parts").alias("part"))
     same = Window.partitionBy("part")
@@ -188,8 +227,11 @@ def near_duplicates(documents: DataFrame, width: int = 5, threshold: float = 0.8
                           F.max("class").over(same).alias("last")).where("a < last").select("a", "b"))
     families = saved(connected_components(edges), "families")
 
-    wanted = saved(profiles.groupBy("class").agg(F.min("row").alias("row"), F.first("n_shingles").alias("size"))
-                   .join(families.withColumnRenamed("node", "class"), "class"), "members")
+    members = saved(profiles.join(families.withColumnRenamed("node", "class"), "class").groupBy("class", "root")
+                    .agg(F.min("row").alias("row"), F.first("n_shingles").alias("size"),
+                         F.max("signature").alias("signature")), "members")
+    closer = connected_components(compare_signatures(members, bands)).withColumnRenamed("node", "class")
+    wanted = saved(members.select("class", "row", "size").join(closer, "class"), "closer-members")
     links = compare_families(keyed, wanted, width, bands)
     roots = connected_components(links).withColumnRenamed("node", "class")
     classes = (profiles.where("class is not null").groupBy("class").agg(F.min("doc_id").alias("least"))
@@ -200,6 +242,42 @@ def near_duplicates(documents: DataFrame, width: int = 5, threshold: float = 0.8
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
+def tiles_of(members: DataFrame, bands: Bands, weight: Column, most: int) -> DataFrame:
+    """Each of ``members`` (root, class, size and more) in every tile where it is compared.
+
+    A tile is a family's size band: root, band, first, second.  Where the band's
+    ``weight`` exceeds ``most``, it is cut into slices and each pair of slices is a tile.
+    """
+    starts = F.udf(lambda size: bands.starts(size), "array<int>")
+    sizes = members.select("size").distinct().select("size", F.explode(starts("size")).alias("band"))
+    placed = members.join(sizes, "size")
+    slices = (placed.groupBy("root", "band").agg(F.sum(weight).alias("all"), F.count("*").alias("members"))
+              .where("members > 1").select("root", "band", F.ceil(F.col("all") / most).cast("int").alias("slices")))
+    own = F.pmod(F.xxhash64("class"), F.col("slices")).cast("int")
+    others = F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
+    return (placed.join(slices, ["root", "band"]).withColumn("own", own).select("*", others.alias("other"))
+            .withColumns({"first": F.least("own", "other"), "second": F.greatest("own", "other")})
+            .drop("slices", "own", "other"))
+
+
+def link_table(names: list[int], found: list[tuple[int, int]]) -> pa.Table:
+    return pa.table({"a": pa.array([names[a] for a, _ in found], pa.int64()),
+                     "b": pa.array([names[b] for _, b in found], pa.int64())})
+
+
+def compare_signatures(members: DataFrame, bands: Bands) -> DataFrame:
+    """Links (a, b) that connect the classes of each family which their signatures do not keep apart."""
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.sort_by("size")
+        bits = bands.bits(table["band"][0].as_py())
+        signatures = np.array([folded(one, bits) for one in table["signature"].to_pylist()])
+        return link_table(table["class"].to_pylist(),
+                          possible_links(signatures, table["size"].to_numpy(), bands.threshold))
+
+    return (tiles_of(members.drop("row"), bands, F.lit(1), SETS_PER_SLICE)
+            .groupBy("root", "band", "first", "second").applyInArrow(compare, "a long, b long"))
+
+
 def compare_families(keyed: DataFrame, wanted: DataFrame, width: int, bands: Bands) -> DataFrame:
     """Links (a, b) between classes, found by comparing each family of ``wanted`` within its size bands."""
     buckets = wanted.select(F.pmod("row", F.lit(BUCKETS)).alias("bucket")).distinct().toArrow()["bucket"].to_numpy()
@@ -220,25 +298,12 @@ def compare_families(keyed: DataFrame, wanted: DataFrame, width: int, bands: Ban
         return sets
 
     arrays = add_columns(keyed, start, "shingles binary", ("text", "row"), ("row",)).where("shingles is not null")
-    low = F.udf(lambda size: bands.starts(size), "array<int>")
-    sizes = wanted.select("size").distinct().select("size", F.explode(low("size")).alias("band"))
-    placed = wanted.join(sizes, "size").select("root", "band", "class", "row", "size")
-    slices = (placed.groupBy("root", "band").agg(F.sum("size").alias("all"), F.count("*").alias("members"))
-              .where("members > 1")
-              .select("root", "band", F.ceil(F.col("all") / SHINGLES_PER_SLICE).cast("int").alias("slices")))
-    own = F.pmod(F.xxhash64("class"), F.col("slices")).cast("int")
-    others = F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
-    tiles = (placed.join(slices, ["root", "band"]).withColumn("own", own).select("*", others.alias("other"))
-             .select("root", "band", "class", "row", F.least("own", "other").alias("first"),
-                     F.greatest("own", "other").alias("second")))
 
     def compare(table: pa.Table) -> pa.Table:
         rows = dict(zip(table["class"].to_pylist(), table["shingles"].to_pylist()))
-        names = [*rows]
-        found = links_in_tile([np.frombuffer(one, np.uint64) for one in rows.values()], bands.threshold)
-        return pa.table({"a": pa.array([names[a] for a, _ in found], pa.int64()),
-                         "b": pa.array([names[b] for _, b in found], pa.int64())})
+        return link_table([*rows], links_in_tile([np.frombuffer(one, np.uint64) for one in rows.values()], bands.threshold))
 
+    tiles = tiles_of(wanted, bands, F.col("size"), SHINGLES_PER_SLICE).drop("size")
     return (tiles.join(arrays, "row").groupBy("root", "band", "first", "second")
             .applyInArrow(compare, "a long, b long"))
 

@@ -83,6 +83,7 @@ def components(rows, width, threshold):
 @pytest.mark.parametrize("width,threshold", [(3, 0.9), (5, 0.8)])
 def test_near_duplicates_equal_all_pairs(spark, odd_texts, width, threshold, monkeypatch):
     monkeypatch.setattr(similar_sets, "SHINGLES_PER_SLICE", 800)
+    monkeypatch.setattr(similar_sets, "SETS_PER_SLICE", 5)
     chance = random.Random(11)
     texts = list(odd_texts)
     for size in (4, 11, 30, 150, 151, 400):

@@ -32,7 +32,8 @@ def add_columns(rows: DataFrame, start: Callable[[], Callable], added: str,
 
     ``start()`` runs once in each task and returns the function that gets the
     ``inputs`` as lists, a text column first, and returns one sequence for each
-    added column.
+    added column.  Python processes outlive their tasks, so a task gives the memory
+    of its batches back when it ends.
     """
     names = [*keep, *(name for name in inputs if name not in keep)]
     source = rows.select(*(rows[name] for name in names))
@@ -48,6 +49,7 @@ def add_columns(rows: DataFrame, start: Callable[[], Callable], added: str,
                 columns = compute(*(piece.column(place).to_pylist() for place in places))
                 yield pa.RecordBatch.from_arrays(
                     [*piece.columns[:len(keep)], *map(pa.array, columns, types)], names=schema.names)
+        pa.default_memory_pool().release_unused()
 
     return source.mapInArrow(run, schema)
 

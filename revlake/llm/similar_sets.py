@@ -33,6 +33,8 @@ REMEMBERED = 200_000
 BAND_GROWTH = 1.25
 #: Parts beyond those that similar sets can differ in.
 SPARE_PARTS = 2
+#: No text of Spark's largest size has more shingles.
+LARGEST_SET = 1 << 31
 #: Sets in one slice of a tile of signatures.
 SETS_PER_SLICE = 8_000
 #: Shingles in one slice of a tile; larger tiles are compared slice by slice.
@@ -87,6 +89,16 @@ class Bands:
             low = high + 1
         return found
 
+    def starts_of(self, size: Column) -> Column:
+        """The same as ``starts``, for a column of sizes."""
+        lows = [1]
+        while self.end(lows[-1]) < LARGEST_SET:
+            lows.append(self.end(lows[-1]) + 1)
+        ranges = F.array(*(F.struct(F.lit(low).cast("long").alias("low"), F.lit(self.end(low)).cast("long").alias("end"))
+                           for low in lows))
+        fits = lambda band: (band["end"] >= size) & (band["low"] * F.lit(float(self.threshold)) <= size + F.lit(1e-9))
+        return F.transform(F.filter(ranges, fits), lambda band: band["low"])
+
     @staticmethod
     def end(low: int) -> int:
         """Largest size in the band that starts at ``low``."""
@@ -248,9 +260,7 @@ def tiles_of(members: DataFrame, bands: Bands, weight: Column, most: int) -> Dat
     A tile is a family's size band: root, band, first, second.  Where the band's
     ``weight`` exceeds ``most``, it is cut into slices and each pair of slices is a tile.
     """
-    starts = F.udf(lambda size: bands.starts(size), "array<int>")
-    sizes = members.select("size").distinct().select("size", F.explode(starts("size")).alias("band"))
-    placed = members.join(sizes, "size")
+    placed = members.withColumn("band", F.explode(bands.starts_of(F.col("size"))))
     slices = (placed.groupBy("root", "band").agg(F.sum(weight).alias("all"), F.count("*").alias("members"))
               .where("members > 1").select("root", "band", F.ceil(F.col("all") / most).cast("int").alias("slices")))
     own = F.pmod(F.xxhash64("class"), F.col("slices")).cast("int")

@@ -15,20 +15,26 @@ sorted arrays of what is left are then intersected.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlake.llm.graphs import connected_components, saved
 from revlake.llm.rows import add_columns
 
-#: Words whose hash a task remembers.
-REMEMBERED = 200_000
+#: White space between words.
+BLANKS = [*b"\t\n\v\f\r "]
+BLANK = re.compile(rb"[\t-\r ]")
+#: An odd number; its powers tell places in a word or shingle apart.
+WEIGHT = 0x9E3779B97F4A7C15
+#: Bytes of a text hashed at once, but for longer words.
+BYTES_PER_BLOCK = 1 << 20
 #: Each size band is so much wider than the one below.
 BAND_GROWTH = 1.25
 #: Parts beyond those that similar sets can differ in.
@@ -43,34 +49,69 @@ SHINGLES_PER_SLICE = 1_000_000
 BUCKETS = 1 << 22
 
 
-class WordHashes(dict):
-    """The 64-bit hash of each word, the frequent ones remembered."""
-
-    def __missing__(self, word: bytes) -> int:
-        number = xxhash.xxh3_64_intdigest(word)
-        if len(self) < REMEMBERED:
-            self[word] = number
-        return number
-
-
 def mixed(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit numbers one to one."""
-    values = (values ^ (values >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    values = (values ^ (values >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    for _ in range(2):
+        values = values ^ (values >> np.uint64(32))
+        values *= np.uint64(0xD6E8FEB86659FD93)
     return values ^ (values >> np.uint64(32))
 
 
+class WordHashes:
+    """The 64-bit hashes of a text's words, from sums over its bytes.
+
+    A byte weighs the more the further it stands in the text; divided by the weight of the
+    word's first byte, a word has the same sum wherever it stands.
+    """
+
+    def __init__(self) -> None:
+        self.values = mixed(np.arange(1, 257, dtype=np.uint64))
+        self.values[BLANKS] = 0
+        self.weights = self.inverse = np.ones(1, np.uint64)
+
+    def reach(self, length: int) -> None:
+        """Have weights for so many bytes."""
+        if len(self.weights) < length:
+            steps = np.full((2, max(length, 2 * len(self.weights))), [[WEIGHT], [pow(WEIGHT, -1, 1 << 64)]], np.uint64)
+            steps[:, 0] = 1
+            self.weights, self.inverse = np.multiply.accumulate(steps, axis=1)
+
+    def of(self, text: bytes) -> np.ndarray:
+        """One hash for each word of ``text``, read in blocks that end between words."""
+        found, start = [np.zeros(0, np.uint64)], 0
+        while start < len(text):
+            gap = BLANK.search(text, start + BYTES_PER_BLOCK)
+            end = gap.start() if gap else len(text)
+            sums = self.values[np.frombuffer(text, np.uint8, end - start, start)]
+            inside = sums != 0
+            inside[1:] &= ~inside[:-1]
+            first = np.flatnonzero(inside)
+            if len(first):
+                self.reach(len(sums))
+                sums *= self.weights[:len(sums)]
+                found.append(mixed(np.add.reduceat(sums, first) * self.inverse[first]))
+            start = end
+        return np.concatenate(found)
+
+
 def shingle_set(text: str | None, hashes: WordHashes, width: int) -> np.ndarray:
     """Sorted hashes of the distinct runs of ``width`` words, or of all words if there are fewer."""
-    words = (text or "").encode().lower().split()
-    if not words:
-        return np.zeros(0, np.uint64)
-    numbers = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
-    width = min(width, len(words))
-    total = np.full(len(words) - width + 1, width, np.uint64)
+    numbers = hashes.of((text or "").encode().lower())
+    if not len(numbers):
+        return numbers
+    width = min(width, len(numbers))
+    total = np.full(len(numbers) - width + 1, width, np.uint64)
     for shift in range(width):
-        total = mixed(total + numbers[shift:shift + len(total)])
-    return np.unique(total)
+        total = total * np.uint64(WEIGHT) + numbers[shift:shift + len(total)]
+    total = np.sort(mixed(total))
+    return total[changes(total)]
+
+
+def changes(values: np.ndarray) -> np.ndarray:
+    """Whether each value differs from the one before it."""
+    changed = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=changed[1:])
+    return changed
 
 
 @dataclass(frozen=True)
@@ -79,7 +120,8 @@ class Bands:
 
     threshold: float
 
-    def starts(self, size: int) -> list[int]:
+    @lru_cache(maxsize=100_000)
+    def starts(self, size: int) -> tuple[int, ...]:
         """The band of ``size`` and those above it that hold sets it may be similar to, by their lower ends."""
         low, found = 1, []
         while low * self.threshold <= size + 1e-9:
@@ -87,7 +129,7 @@ class Bands:
             if high >= size:
                 found.append(low)
             low = high + 1
-        return found
+        return tuple(found)
 
     def starts_of(self, size: Column) -> Column:
         """The same as ``starts``, for a column of sizes."""
@@ -118,7 +160,7 @@ class Bands:
 
     def part_hashes(self, found: np.ndarray) -> np.ndarray:
         """One hash for each part of a set, for every band in which it is compared."""
-        size, hashes = len(found), []
+        size, hashes, scrambled = len(found), [], mixed(found)
         for low in self.starts(size) if size else ():
             end = self.end(low)
             most = self.differences(size, min(end, int(size / self.threshold + 1e-9)))
@@ -126,9 +168,9 @@ class Bands:
                 continue
             parts = self.differences(end, end) + 1 + SPARE_PARTS
             part = (found >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
-            first = np.flatnonzero(np.diff(part, prepend=np.uint64(parts)))
+            first = np.flatnonzero(changes(part))
             label = np.uint64(low) << np.uint64(32)
-            hashes.append(mixed(np.add.reduceat(mixed(found), first) + mixed(part[first] + label)))
+            hashes.append(mixed(np.add.reduceat(scrambled, first) + mixed(part[first] + label)))
             if len(first) <= most:
                 empty = np.setdiff1d(np.arange(parts, dtype=np.uint64), part[first])
                 hashes.append(mixed(empty + label))

@@ -211,3 +211,14 @@ def test_word_counts_equal_brute_force(corpus, odd_texts, monkeypatch, empty):
     assert sorted((row["n_tokens"], row["n_known"], row["train_tokens"], round(row["base_score"], 4)) for row in found) == expected
     assert all(row["score"] < 0 for row in found)
     assert language_model.score_documents(empty, F.lit(True)).count() == 0
+
+
+def test_equal_words_hash_alike_wherever_they_stand(monkeypatch):
+    text = b"  one two\tone \x1fone\nonetwo t\xc3\xa9 two  one " + b"x" * 90 + b" \r\n"
+    whole = similar_sets.WordHashes().of(text)
+    monkeypatch.setattr(similar_sets, "BYTES_PER_BLOCK", 7)
+    in_blocks = similar_sets.WordHashes().of(text)
+    words = text.split()
+    assert whole.tolist() == in_blocks.tolist() and len(whole) == len(words)
+    assert [whole.tolist().index(value) for value in whole] == [words.index(word) for word in words]
+    assert not len(similar_sets.WordHashes().of(b" \n")) and not len(similar_sets.WordHashes().of(b""))

@@ -10,6 +10,7 @@ from revlake.operators.crawl import DETAIL_RECORD
 from revlake.plans.cycle import CrawlFailed
 from revlake.sources.api import RetryPolicy, Transport, fetch_details, http_transport, read_listing
 from revlake.sources.landing import land_json, read_landing
+from revlake.sources.paths import fresh_dir
 
 
 def collect_live(spark: SparkSession, listing_url: str, detail_template: str, landing_path: str,
@@ -19,17 +20,19 @@ def collect_live(spark: SparkSession, listing_url: str, detail_template: str, la
     """Crawl the API into the landing folder of ``run_date`` and return the landed rows.
 
     Listing pages are read by ``partitions`` parallel tasks, details by
-    ``fetchers`` tasks with bounded retries.  The landing of the day is
-    written once (replacing an earlier landing of that day) and the rest of
-    the pipeline works from those files, so retried tasks never refetch
-    landed data.  Raises :class:`CrawlFailed` naming every URL that never
+    ``fetchers`` tasks with bounded retries.  The responses are saved before
+    anything is derived from them, so each record is fetched once; the landing
+    of the day then replaces an earlier landing of that day.  Raises :class:`CrawlFailed` naming every URL that never
     gave a usable record, after the good records are landed.
     """
     params = dict(p.split("=", 1) for p in listing.split("&") if "=" in p)
     entries = read_listing(spark, listing_url, partitions=partitions, params=params,
                            transport=transport, policy=policy)
     details = fetch_details(entries, detail_template, partitions=fetchers, transport=transport, policy=policy)
-    fetched = details.select("*", F.expr("try_parse_json(body)").alias("_j"))
+    responses = fresh_dir(spark, "responses")
+    details.write.parquet(responses)
+    fetched = (spark.read.schema(details.schema).parquet(responses)
+               .select("*", F.expr("try_parse_json(body)").alias("_j")))
     usable = fetched.where(jsonfn.is_object(F.expr("_j:bike")))
     records = usable.select(
         F.lit(run_id).cast("long").alias("run_id"), F.lit(run_date).alias("run_date"),

@@ -3,8 +3,8 @@
 Listing pages are read by a Python data source: partition ``i`` of ``n``
 reads pages ``i+1, i+1+n, ...`` until it meets an empty page, so ``n`` tasks
 page the listing in parallel (every page after the first empty one is
-assumed empty).  Details are fetched by ``mapInPandas``, one HTTP session per
-task; the number of partitions bounds the request concurrency.  Attempts are
+assumed empty).  Details are fetched by ``mapInPandas``;
+the number of partitions bounds the request concurrency.  Attempts are
 bounded, with exponential back-off on 404, 429, 5xx and connection errors,
 and a request that never succeeds is returned with its last status so the
 crawl can fail naming every such URL after the good records are landed.
@@ -127,7 +127,7 @@ def fetch_details(entries: DataFrame, url_template: str, partitions: int = 16,
     """Fetch the detail of every listed id: request_url, attempts, status_code, body.
 
     ``url_template`` holds ``{}`` where the id goes.  ``partitions`` tasks
-    run at once, each with its own connection reuse.
+    run at once.
     """
     prefix, suffix = url_template.split("{}")
     with_url = entries.withColumn("request_url", F.concat(F.lit(prefix), F.col("bike_id").cast("string"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,10 +14,17 @@ NO_WAIT = RetryPolicy(max_attempts=3, base_delay=0.0)
 
 
 class FakeApi:
-    """Lists ``n`` ids, 100 per page; id 7 fails twice before answering, id 9 never answers."""
+    """Lists ``n`` ids, 100 per page; id 7 fails twice before answering, id 9 never answers.
 
-    def __init__(self, n: int):
-        self.n = n
+    Detail requests are noted in the folder ``log``, one file for each id.
+    """
+
+    def __init__(self, n: int, log: Path | None = None):
+        self.n, self.log = n, log
+
+    def requests(self, bike: int) -> int:
+        noted = self.log / str(bike)
+        return len(noted.read_text()) if noted.exists() else 0
 
     def __call__(self, url, params):
         if url.endswith("/search"):
@@ -24,7 +32,10 @@ class FakeApi:
             ids = list(range((page - 1) * per, min(page * per, self.n)))
             return 200, json.dumps({"bikes": [{"id": i} for i in ids]})
         bike = int(url.rsplit("/", 1)[1])
-        if bike == 9:
+        if self.log:
+            with open(self.log / str(bike), "a") as noted:
+                noted.write(".")
+        if bike == 9 or (bike == 7 and self.log and self.requests(7) < 3):
             return 404, '{"error": "Not found"}'
         return 200, json.dumps({"bike": {"id": bike, "title": f"bike {bike}"}})
 
@@ -36,13 +47,13 @@ def test_listing_reads_every_record_once(spark, n, partitions):
     assert sorted(r["bike_id"] for r in rows) == list(range(n))
 
 
-def test_details_retry_and_report_failures(spark):
+def test_details_retry_and_report_failures(spark, tmp_path):
     entries = spark.range(12).select(F.col("id").alias("bike_id"))
     details = fetch_details(entries, "https://api.invalid/bikes/{}", partitions=3,
-                            transport=FakeApi(12), policy=NO_WAIT).collect()
+                            transport=FakeApi(12, tmp_path), policy=NO_WAIT).collect()
     by_id = {r["bike_id"]: r for r in details}
     assert by_id[9]["body"] is None and by_id[9]["attempts"] == 3 and by_id[9]["status_code"] == 404
-    assert json.loads(by_id[7]["body"])["bike"]["id"] == 7
+    assert json.loads(by_id[7]["body"])["bike"]["id"] == 7 and by_id[7]["attempts"] == 3
 
 
 def test_live_crawl_lands_records_and_names_failures(spark, tmp_path):
@@ -50,10 +61,12 @@ def test_live_crawl_lands_records_and_names_failures(spark, tmp_path):
     from revlake.plans.live import collect_live
     from revlake.sources.landing import read_landing
 
-    landing = str(tmp_path / "landing")
+    landing, log = str(tmp_path / "landing"), tmp_path / "log"
+    log.mkdir()
+    api = FakeApi(150, log)
     with pytest.raises(CrawlFailed, match="bikes/9"):
         collect_live(spark, "https://api.invalid/search", "https://api.invalid/bikes/{}", landing,
-                     run_id=1, run_date="2024-4-9", transport=FakeApi(150), policy=NO_WAIT, fetchers=2)
+                     run_id=1, run_date="2024-4-9", transport=api, policy=NO_WAIT, fetchers=2)
     from revlake.operators.crawl import DETAIL_RECORD
     from pyspark.sql import types as T
     schema = T.StructType([T.StructField("run_id", T.LongType()), T.StructField("run_date", T.StringType()),
@@ -61,3 +74,4 @@ def test_live_crawl_lands_records_and_names_failures(spark, tmp_path):
                            T.StructField("slot", T.IntegerType()), *DETAIL_RECORD.fields])
     landed = read_landing(spark, landing, schema)
     assert sorted(r["id"] for r in landed.collect()) == [i for i in range(150) if i != 9]
+    assert [api.requests(i) for i in range(150)] == [3 if i in (7, 9) else 1 for i in range(150)]

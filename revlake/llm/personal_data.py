@@ -12,15 +12,18 @@ from __future__ import annotations
 
 import re
 import zlib
+from bisect import bisect_left
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from hashlib import blake2b
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revlake.llm.graphs import saved
+from revlake.llm.graphs import connected_components, saved
 from revlake.llm.rows import add_columns, by_row
+from revlake.llm.similar_sets import mixed
 
 KINDS = ("email", "ip", "card", "phone", "term")
 LOCAL_PART = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
@@ -31,6 +34,11 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 TERM = re.compile(r"[^\W\d_]{3,}")
 #: Words on either side of an entity that count as said about it.
 NEAR = 10
+#: One hash function of a sketch each; RUN of them in a row bring texts together for comparison.
+SEEDS, RUN = np.arange(1, 65, dtype=np.uint64) << np.uint64(32), 4
+LARGEST = np.uint64((1 << 31) - 1)
+#: Texts that share this much of their terms are near copies.
+SAME = 0.75
 #: Buckets of the filter for candidate terms; its size does not grow with the corpus.
 BUCKETS = 1 << 21
 #: Terms sent to the tasks at once; more go in further passes.
@@ -76,58 +84,104 @@ def find_patterns(text: str) -> list[Span]:
     return spans
 
 
-def near_terms(text: str | None) -> tuple[list[tuple[int, str, int]]]:
-    """(entity, term, context) for the terms close to each entity of a text, each once.
-
-    An entity is the hash of its value.  The context is the smallest hash among
-    the words around it: near copies of a passage mostly share it, so that many
-    copies count as one independent context.
-    """
-    text, found = text or "", set()
-    for kind, start, end in find_patterns(text):
-        before = TERM.findall(text, max(0, start - 40 * NEAR), start)[-NEAR:]
-        after = TERM.findall(text, end, end + 40 * NEAR)[:NEAR]
-        terms = {term.lower() for term in before + after}
-        if terms:
-            entity = zlib.crc32(text[start:end].lower().encode()) << 3 | KINDS.index(kind)
-            context = min(zlib.crc32(term.encode()) for term in terms)
-            found.update((entity, term, context) for term in terms)
-    return (list(found),)
-
-
-def disclosing_terms(documents: DataFrame, min_disclosure: float = 0.9, min_contexts: int = 5) -> DataFrame:
-    """The terms that disclose an entity found in ``documents``: term, disclosure.
-
-    A term counts when it discloses at least ``min_disclosure`` of an entity that
-    it stands near in ``min_contexts`` independent contexts or more.  All
-    documents count, in the pairs as in the terms' own frequencies.
+def term_places(text: str, spans: Iterable[Span]) -> Iterator[re.Match]:
+    """The terms of a text outside ``spans``, with their places in the text."""
+    parts, done = [], 0
+    for start, end in sorted((start, end) for _, start, end in spans):
+        if end > done:
+            parts += [text[done:start], " " * (end - max(start, done))]
+            done = end
+    return TERM.finditer("".join([*parts, text[done:]]))
+
+
+def sketch(terms: Iterable[str]) -> np.ndarray:
+    """Smallest hashes of a set of terms under many hash functions: two sets agree in about as many as they share."""
+    hashes = np.fromiter((zlib.crc32(term.encode()) for term in terms), np.uint64)
+    least = np.full(len(SEEDS), LARGEST)
+    for start in range(0, len(hashes), 4096):
+        np.minimum(least, (mixed(hashes[start:start + 4096] ^ SEEDS[:, None]) >> np.uint64(33)).min(1), out=least)
+    return least.astype(np.int64)
+
+
+def entity_text(text: str | None) -> tuple:
+    """A hash of a text that holds entities, the hashes of their values, the terms near them and a sketch of all; else nulls."""
+    spans = find_patterns(text or "")
+    if not spans:
+        return None, None, None, None
+    entities = {zlib.crc32(text[start:end].lower().encode()) << 3 | KINDS.index(kind) for kind, start, end in spans}
+    words = [(word.start(), word.group().lower()) for word in term_places(text, spans)]
+    places = [bisect_left(words, (start,)) for _, start, _ in spans]
+    terms = {word for place in places for _, word in words[max(0, place - NEAR):place + NEAR]}
+    copy = int.from_bytes(blake2b(text.encode(), digest_size=8).digest(), "big", signed=True)
+    return copy, [*entities], [*terms], sketch({word for _, word in words})
+
+
+def near_copies(texts: DataFrame) -> DataFrame:
+    """The group of each of ``texts`` (copy, sketch) that nearly repeats another: copy, origin.
+
+    Texts that agree in some run of their sketches are compared with one of them, another one for each run.
     """
-    pairs = saved(add_columns(documents, lambda: by_row(near_terms),
-                              "pairs array<struct<entity:long, term:string, context:long>>", keep=())
-                  .select(F.inline("pairs")).groupBy("entity", "term", "context").agg(F.count("*").alias("n"))
-                  .groupBy("entity", "term").agg(F.sum("n").alias("together"), F.count("*").alias("contexts")),
-                  "entity-terms")
-    close = pairs.where(F.col("contexts") >= min_contexts)
-    buckets = close.select((F.crc32("term") % BUCKETS).alias("bucket")).distinct().toArrow()["bucket"].to_numpy()
+    runs = F.array(*(F.xxhash64(F.lit(start), F.slice("sketch", start + 1, RUN)) for start in range(0, len(SEEDS), RUN)))
+    placed = texts.select("copy", F.explode(runs).alias("run"))
+    first = placed.groupBy("run").agg(F.min_by("copy", F.xxhash64("run", "copy")).alias("other"))
+    pairs = placed.join(first, "run").where("copy != other").select("copy", "other").distinct()
+    agree = F.size(F.filter(F.zip_with("sketch", "other_sketch", lambda one, other: one == other), lambda same: same))
+    links = (pairs.join(texts, "copy").join(texts.toDF("other", "other_sketch"), "other")
+             .where(agree >= SAME * len(SEEDS)).select(F.col("copy").alias("a"), F.col("other").alias("b")))
+    return connected_components(links).toDF("copy", "origin")
+
+
+def count_terms(documents: DataFrame, terms: DataFrame) -> DataFrame:
+    """In how many documents each of ``terms`` occurs, and some others: term, alone."""
+    buckets = terms.select((F.crc32("term") % BUCKETS).alias("bucket")).distinct().toArrow()["bucket"].to_numpy()
     wanted = np.zeros(BUCKETS, bool)
     wanted[buckets] = True
 
-    def count():
-        def terms_of(texts):
+    def start():
+        def count(texts):
             counts = Counter()
             for text in texts:
-                counts.update({term for term in set(TERM.findall((text or "").lower()))
-                               if wanted[zlib.crc32(term.encode()) % BUCKETS]})
+                text = text or ""
+                words = {word.group() for word in term_places(text, find_patterns(text))}
+                counts.update({term for term in map(str.lower, words) if wanted[zlib.crc32(term.encode()) % BUCKETS]})
             return ([[*counts.items()]] + [[]] * (len(texts) - 1),)
-        return terms_of
+        return count
+
+    return (add_columns(documents, start, "terms array<struct<term:string, n:long>>", keep=())
+            .select(F.inline("terms")).groupBy("term").agg(F.sum("n").alias("alone")))
 
-    alone = (add_columns(documents, count, "terms array<struct<term:string, n:long>>", keep=())
-             .select(F.inline("terms")).groupBy("term").agg(F.sum("n").alias("alone")))
+
+def disclosing_terms(documents: DataFrame, min_disclosure: float = 0.9, min_contexts: int = 5) -> DataFrame:
+    """The terms that disclose an entity found in ``documents``: term, disclosure.
+
+    A term counts when it discloses at least ``min_disclosure`` of an entity with
+    which it shares ``min_contexts`` independent documents or more; near copies
+    are one independent document.  All documents count in the frequencies.
+    """
+    found = add_columns(documents, lambda: by_row(entity_text),
+                        "copy long, entities array<long>, terms array<string>, sketch array<long>", keep=())
+    texts = saved(found.where("copy is not null").groupBy("copy").agg(
+        F.count("*").alias("n"), *(F.first(name).alias(name) for name in ("entities", "terms", "sketch"))), "entity-texts")
+    mentions = texts.select("copy", "n", F.explode("entities").alias("entity"))
+    often = mentions.groupBy("entity").agg(F.sum("n").alias("size"), F.count("*").alias("texts")).where(F.col("texts") >= min_contexts)
+    mentions = saved(mentions.join(often.drop("texts"), "entity"), "entity-mentions")
+    origins = near_copies(saved(texts.select("copy", "sketch").join(mentions, "copy", "left_semi"), "entity-sketches"))
+    mentions = mentions.join(origins, "copy", "left").withColumn("origin", F.coalesce("origin", "copy"))
+    often = mentions.groupBy("entity").agg(F.count_distinct("origin").alias("origins")).where(F.col("origins") >= min_contexts)
+    mentions = saved(mentions.join(often, "entity", "left_semi"), "independent-mentions")
+
+    said = texts.join(mentions, "copy", "left_semi").select("copy", F.explode("terms").alias("term"))
+    alone = count_terms(documents, said.groupBy("term").count().where(F.col("count") >= min_contexts))
     total = max(2, documents.select("doc_id").count())
-    entities = pairs.groupBy("entity").agg(F.max("together").alias("size"))
     share = F.least(F.col("size"), F.lit(total - 1)) / total
+    # A term in more documents than this discloses too little even if it is in all of the entity's.
+    rare = F.col("alone") <= F.col("size") * F.pow(share, min_disclosure - 1) + 1
     given = F.least(F.col("together") / F.col("alone"), F.lit(1.0))
-    return saved(close.join(alone, "term").join(entities, "entity")
+    pairs = (said.join(alone, "term").join(mentions, "copy").where(rare)
+             .groupBy("entity", "term", "origin").agg(F.sum("n").alias("n"), F.first("size").alias("size"), F.first("alone").alias("alone"))
+             .groupBy("entity", "term").agg(F.sum("n").alias("together"), F.count("*").alias("contexts"),
+                                            F.first("size").alias("size"), F.first("alone").alias("alone")))
+    return saved(pairs.where(F.col("contexts") >= min_contexts)
                  .groupBy("term").agg(F.max(1 - F.ln(given) / F.ln(share)).alias("disclosure"))
                  .where(F.col("disclosure") >= min_disclosure), "disclosing-terms")
 
@@ -158,7 +212,8 @@ def sanitise(documents: DataFrame, terms: DataFrame, keep=("doc_id",), clean_tex
             text = text or ""
             spans = find_patterns(text) if found is None else [(s["kind"], s["start"], s["end"]) for s in found]
             if known:
-                spans += [("term", *word.span()) for word in TERM.finditer(text) if word.group().lower() in known]
+                base = [span for span in spans if span[0] != "term"]
+                spans += [("term", *word.span()) for word in term_places(text, base) if word.group().lower() in known]
             return spans, generalise(text, spans)
 
         name = f"spans_{number}"

@@ -183,6 +183,28 @@ def test_terms_that_give_someone_away_are_generalised(spark, empty):
     assert personal_data.sanitise(empty, personal_data.disclosing_terms(empty)).count() == 0
 
 
+def prose(chance, words):
+    """Made-up text of so many words, each text with others."""
+    return " ".join("".join(chance.choice(["ka", "lo", "mi", "ter", "su", "ven"]) for _ in range(3)) for _ in range(words))
+
+
+def found_terms(spark, texts):
+    chance = random.Random(3)
+    rows = [*enumerate([*texts, *(prose(chance, 30) for _ in range(300))])]
+    return {row["term"] for row in personal_data.disclosing_terms(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+
+
+def test_independent_documents_count_and_near_copies_do_not(spark):
+    # Names and addresses are made up for this test.
+    chance = random.Random(4)
+    line = "office of kennedy and smith at the old harbour gate write to us here jo@example.org or call any day before noon at the front desk"
+    copied = prose(chance, 60)
+    letters = [f"{prose(chance, 25)} {line} {prose(chance, 25)}" for _ in range(20)]
+    copies = [f"{copied} hoffmann al@example.org {prose(chance, 2)}" for _ in range(20)]
+    found = found_terms(spark, letters + copies)
+    assert {"kennedy", "smith"} <= found and not {"hoffmann", *copied.split()} & found
+
+
 def test_statistics_equal_brute_force(corpus, odd_texts):
     expected = []
     for text in odd_texts:

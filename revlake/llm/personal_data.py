@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import re
 import zlib
-from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from hashlib import blake2b
@@ -32,8 +31,6 @@ IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 TERM = re.compile(r"[^\W\d_]{3,}")
-#: Words on either side of an entity that count as said about it.
-NEAR = 10
 #: One hash function of a sketch each; RUN of them in a row bring texts together for comparison.
 SEEDS, RUN = np.arange(1, 65, dtype=np.uint64) << np.uint64(32), 4
 LARGEST = np.uint64((1 << 31) - 1)
@@ -104,16 +101,14 @@ def sketch(terms: Iterable[str]) -> np.ndarray:
 
 
 def entity_text(text: str | None) -> tuple:
-    """A hash of a text that holds entities, the hashes of their values, the terms near them and a sketch of all; else nulls."""
+    """A hash of a text that holds entities, the hashes of their values, its terms and their sketch; else nulls."""
     spans = find_patterns(text or "")
     if not spans:
         return None, None, None, None
     entities = {zlib.crc32(text[start:end].lower().encode()) << 3 | KINDS.index(kind) for kind, start, end in spans}
-    words = [(word.start(), word.group().lower()) for word in term_places(text, spans)]
-    places = [bisect_left(words, (start,)) for _, start, _ in spans]
-    terms = {word for place in places for _, word in words[max(0, place - NEAR):place + NEAR]}
+    terms = {word.group().lower() for word in term_places(text, spans)}
     copy = int.from_bytes(blake2b(text.encode(), digest_size=8).digest(), "big", signed=True)
-    return copy, [*entities], [*terms], sketch({word for _, word in words})
+    return copy, [*entities], [*terms], sketch(terms)
 
 
 def near_copies(texts: DataFrame) -> DataFrame:

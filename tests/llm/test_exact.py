@@ -205,6 +205,12 @@ def test_independent_documents_count_and_near_copies_do_not(spark):
     assert {"kennedy", "smith"} <= found and not {"hoffmann", *copied.split()} & found
 
 
+def test_terms_far_from_the_address_are_found(spark):
+    # The name and the address are made up for this test.
+    chance = random.Random(5)
+    assert "laurent" in found_terms(spark, [f"Laurent {prose(chance, 150)} jo@example.org" for _ in range(20)])
+
+
 def test_statistics_equal_brute_force(corpus, odd_texts):
     expected = []
     for text in odd_texts:

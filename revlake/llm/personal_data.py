@@ -30,7 +30,7 @@ EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-TERM = re.compile(r"[^\W\d_]{3,}")
+TERM = re.compile(r"[^\W_]+")
 #: One hash function of a sketch each; RUN of them in a row bring texts together for comparison.
 SEEDS, RUN = np.arange(1, 65, dtype=np.uint64) << np.uint64(32), 4
 LARGEST = np.uint64((1 << 31) - 1)

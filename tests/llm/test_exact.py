@@ -211,6 +211,16 @@ def test_terms_far_from_the_address_are_found(spark):
     assert "laurent" in found_terms(spark, [f"Laurent {prose(chance, 150)} jo@example.org" for _ in range(20)])
 
 
+def test_numbers_and_short_names_are_terms_but_parts_of_addresses_are_not(spark):
+    # The names, the number and the address are made up for this test.
+    chance = random.Random(6)
+    texts = [f"{prose(chance, 20)} Bo 王伟 K4711 90210 jo@example.org {prose(chance, 20)}" for _ in range(20)]
+    assert found_terms(spark, texts) == {"bo", "王伟", "k4711", "90210"}
+    docs = spark.createDataFrame([(1, "Bo, bo@example.org")], "doc_id long, text string")
+    terms = spark.createDataFrame([("bo", 1.0)], "term string, disclosure double")
+    assert [tuple(span) for span in personal_data.sanitise(docs, terms).first()["spans"]] == [("email", 4, 18), ("term", 0, 2)]
+
+
 def test_statistics_equal_brute_force(corpus, odd_texts):
     expected = []
     for text in odd_texts:

@@ -21,6 +21,8 @@ from revlake.llm.rows import add_columns, by_row, labelled_texts, sampled
 BYTE_GROUPS = (b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b"!?", b"|", b"#*$%&<>{}[]\\^~=_", b".,;:", b"'\"()-", b"@/+", b"\n", b" \t")
 #: The prior's estimate never reaches a corpus without any bad or good text.
 PRIOR_RANGE = (0.05, 0.98)
+#: Texts that score less are bad.
+GOOD = 0.7
 
 
 @dataclass(frozen=True)

@@ -56,7 +56,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of every document, learned from three quarters of the good labels and unlabelled text."""
     documents, held_out = read_table(spark, folder, "documents"), fold(F.col("doc_id"), 4) == 2
     model = quality.train(documents, read_table(spark, folder, "labels"), ~held_out)
-    return with_fold(quality.score_documents(documents, model), held_out, 0.7)
+    return with_fold(quality.score_documents(documents, model), held_out, quality.GOOD)
 
 
 def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:

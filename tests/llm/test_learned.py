@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from revlake.llm import language_model, quality, rules, toxicity
 
 WORDS = [a + b + c for a in ("lo", "mi", "ta", "ru", "se") for b in ("ber", "lan", "ko", "vit") for c in ("", "en", "a", "ot")]
@@ -60,6 +61,14 @@ def test_quality_from_good_and_unlabelled_texts(labelled):
     assert quality.score_documents(documents, quality.train(documents, labels.limit(0), F.lit(True))).count() == 603
 
 
+def test_cleaning_drops_what_is_called_bad(spark, monkeypatch):
+    docs = spark.createDataFrame([(1, "a", 0.6), (2, "b", 0.8)], "doc_id long, text string, known double")
+    monkeypatch.setattr(corpus_pipeline, "read_table", lambda *_: None)
+    monkeypatch.setattr(quality, "train", lambda *_: None)
+    monkeypatch.setattr(quality, "score_documents", lambda rows, model, keep, name: rows.withColumn(name, F.col("known")))
+    assert [row["doc_id"] for row in corpus_pipeline.keep_good(spark, docs, "").collect()] == [2]
+
+
 def test_rules_reject_junk_and_read_the_same_in_spark(labelled):
     documents, labels = labelled
     learned = rules.train(documents, labels, F.col("doc_id") % 7 != 3)

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlake.llm.graphs import connected_components, saved
-from revlake.llm.rows import add_columns
+from revlake.llm.rows import add_columns, free_name
 
 #: White space between words.
 BLANKS = [*b"\t\n\v\f\r "]
@@ -254,6 +254,11 @@ def near_duplicates(documents: DataFrame, width: int = 5, threshold: float = 0.8
     their own id.  A null doc_id never names a component unless all its members
     are null.  Repeated rows stay and link with each other.
     """
+    return grouped(documents, width, threshold).select("doc_id", "n_shingles", "component_id")
+
+
+def grouped(documents: DataFrame, width: int, threshold: float) -> DataFrame:
+    """The rows of ``near_duplicates`` with a hash of their id and text, row, and their group, root: null without words."""
     bands = Bands(threshold)
     keyed = documents.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
 
@@ -291,9 +296,9 @@ def near_duplicates(documents: DataFrame, width: int = 5, threshold: float = 0.8
     classes = (profiles.where("class is not null").groupBy("class").agg(F.min("doc_id").alias("least"))
                .join(roots, "class", "left").withColumn("root", F.coalesce("root", "class")))
     least = classes.groupBy("root").agg(F.min("least").alias("component_id"))
-    named = classes.join(least, "root").select("class", "component_id")
+    named = classes.join(least, "root").select("class", "root", "component_id")
     return profiles.join(named, "class", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+        "doc_id", "row", "root", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
 def tiles_of(members: DataFrame, bands: Bands, weight: Column, most: int) -> DataFrame:
@@ -361,11 +366,17 @@ def compare_families(keyed: DataFrame, wanted: DataFrame, width: int, bands: Ban
 
 
 def keep_one(documents: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
-    """``documents`` with one row of each group of near duplicates, the one with the smallest doc_id.
+    """``documents`` with one row of each group of near duplicates, one with the smallest doc_id.
 
-    Rows with the same id are one document and stay or go together.  Rows without
-    words are no duplicates and stay; so do rows without an id.
+    Each row counts by itself, also if others have its id; one without an id stays
+    only if its whole group has none.  Rows without words are no duplicates and stay.
     """
-    groups = near_duplicates(documents, width, threshold)
-    extra = groups.where("doc_id != component_id and n_shingles > 0").select("doc_id").distinct()
-    return documents.join(extra, "doc_id", "left_anti").select(documents.columns)
+    members = grouped(documents, width, threshold).where("root is not null")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row"))["row"]
+    groups = members.groupBy("root").agg(first.alias("first"), F.count("*").alias("rows")).where(F.col("rows") > 1)
+    repeats = saved(members.groupBy("root", "row").agg(F.count("*").alias("n")).join(groups, "root")
+                    .select("row", (F.col("row") == F.col("first")).alias("stays"), "n").where("n > 1 or not stays"), "repeats")
+    key = free_name(documents, "row")
+    keyed, repeats = documents.withColumn(key, F.xxhash64("doc_id", "text")), repeats.withColumnRenamed("row", key)
+    once = keyed.join(repeats.where("stays"), key, "left_semi").dropDuplicates([key])
+    return keyed.join(repeats, key, "left_anti").unionByName(once).select(documents.columns)

@@ -110,6 +110,13 @@ def test_one_document_of_each_group_stays(spark):
     assert sorted(row["doc_id"] for row in found.collect()) == [3, 4, 6, 7]
 
 
+def test_rows_with_equal_or_no_ids_are_kept_one_by_one(spark):
+    one, two, three = (" ".join(f"{letter}{n}" for n in range(60)) for letter in "abc")
+    rows = [(1, one), (2, one), (2, two), (5, two), (2, two), (None, two), (None, three), (None, three), (None, None), (None, None)]
+    found = similar_sets.keep_one(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert as_rows(found, "doc_id", "text") == sorted(map(repr, [(1, one), (2, two), (None, three), (None, None), (None, None)]))
+
+
 def test_benchmark_windows_equal_brute_force(spark, corpus, odd_texts, monkeypatch, empty):
     word = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
     words_of = lambda text: word.findall((text or "").translate({n: n + 32 for n in range(65, 91)}))

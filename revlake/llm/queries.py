@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlake.llm import (contamination, conversations, language_model, personal_data, quality, rules, segment_bpe,
-                         similar_sets, token_files, toxicity)
+from revlake.llm import (contamination, conversations, language_model, merkle, personal_data, piece_codec, quality,
+                         rules, segment_bpe, similar_sets, token_files, toxicity, whitening)
 from revlake.llm.rows import fold
 from revlake.sources.paths import fresh_dir
 from revlake.sources.tables import read_table
@@ -104,3 +104,27 @@ def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
     files = token_files.write_token_files(read_table(spark, folder, "documents"), store, tokenizer_folder())
     files = spark.createDataFrame(files.toArrow())
     return token_files.read_token_files(spark, store, files)
+
+
+def piece_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """SentencePiece encoding of every document, and the digest of the text its ids decode to."""
+    return piece_codec.encode_documents(read_table(spark, folder, "documents"), tokenizer_folder()).drop("ids")
+
+
+def document_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in a Merkle manifest, checked against a copy that lost line breaks in half of the texts."""
+    documents = read_table(spark, folder, "documents")
+    text, breaks = F.col("text"), F.lit("\n")
+    damaged = (F.crc32(F.col("doc_id").cast("string")) % 2 == 0) & F.contains(text, breaks)
+    leaves = documents.select("doc_id", "source", merkle.document_digest(documents, text).alias("digest"),
+                              F.when(damaged, merkle.document_digest(documents, F.replace(text, breaks))).alias("received"))
+    beside = F.transform("path", lambda step: F.concat(step["before"], step["after"]))
+    found = merkle.prove(leaves, "source", ["doc_id"]).select(
+        "doc_id", F.col("digest").alias("leaf"), "subroot", "root", F.sha2(F.array_join(beside, ""), 256).alias("proof_sha256"),
+        merkle.folded(F.coalesce("received", "digest"), F.col("path")).alias("folded_root"))
+    return found.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The four leading whitened components of every embedding."""
+    return whitening.whiten(read_table(spark, folder, "embeddings"))

@@ -14,6 +14,7 @@ import codecs
 import hashlib
 import os
 import re
+from array import array
 from collections.abc import Iterable
 from functools import lru_cache
 from itertools import pairwise
@@ -57,13 +58,14 @@ class Codec:
         self.automaton.make_automaton()
         self.shorter = {number: self.prefix_of(piece) for piece, number in self.ids.items()}
         signs = set().union(*self.ids)
-        apart = "".join(re.escape(chr(code)) for code in range(128) if chr(code) not in signs | {" "})
+        joining = set().union(*(piece for piece in self.ids if len(piece) > 1))
+        apart = "".join(re.escape(chr(code)) for code in range(128) if chr(code) not in joining)
         inner = any(SPACE in piece.lstrip(SPACE) for piece in self.ids)
-        #: Texts fall into parts that no piece joins: before a space, and around signs that no piece holds.
+        #: Texts fall into parts that no piece joins: before a space, and around signs that stand in no longer piece.
         self.parts = re.compile("(?s).+" if inner else f"{SPACE}+[^{SPACE}{apart}]*|[^{SPACE}{apart}]+|[{apart}]").findall
         self.strange = re.compile(f"([^{''.join(map(re.escape, sorted(signs)))}])").split
         self.known: dict[str, bytes] = {}
-        self.fitting: dict[tuple[int | None, int], bool] = {}
+        self.fitting: dict[int, bool] = {}
 
     @classmethod
     @lru_cache(maxsize=1)
@@ -86,32 +88,34 @@ class Codec:
             place = min(joined)[1]
             found[place:place + 2] = [found[place] + found[place + 1]]
 
-    def fits(self, before: int | None, piece: int) -> bool:
-        """Whether the two pieces stay as they are when merged again; ``before`` is None at the start."""
-        key = before, piece
-        if key not in self.fitting:
-            pair = [self.pieces[number] for number in key if number is not None]
-            self.fitting[key] = self.merge("".join(pair)) == pair
+    def fits(self, key: int) -> bool:
+        """Whether two pieces stay as they are when merged again; ``key`` is (before + 1) * pieces + piece, before -1 at the start."""
+        before, piece = divmod(key, len(self.pieces))
+        pair = [*self.pieces[before - 1:before], self.pieces[piece]] if before else [self.pieces[piece]]
+        self.fitting[key] = self.merge("".join(pair)) == pair
         return self.fitting[key]
 
     def backtrack(self, text: str) -> list[int]:
         """Ids of a text of which every sign is a piece."""
-        sizes, size = self.sizes, len(text)
+        sizes, size, count, fitting = self.sizes, len(text), len(self.pieces), self.fitting
         longest = [0] * size
         for end, piece in self.automaton.iter(text):
             longest[end + 1 - sizes[piece]] = piece
-        failed = bytearray(size // 8 + 1)
+        failed, failures = bytearray(size // 8 + 1), False
         found: list[int] = []
         start, piece = 0, longest[0] if size else None
         while start < size:
-            before = found[-1] if found else None
+            before = (found[-1] + 1) * count if found else 0
             while piece is not None:
                 end = start + sizes[piece]
-                if not failed[end >> 3] >> (end & 7) & 1 and self.fits(before, piece):
-                    break
+                if not (failures and failed[end >> 3] >> (end & 7) & 1):
+                    fits = fitting.get(before + piece)
+                    if self.fits(before + piece) if fits is None else fits:
+                        break
                 piece = self.shorter[piece]
             if piece is None:
                 failed[start >> 3] |= 1 << (start & 7)
+                failures = True
                 piece = found.pop()
                 start -= sizes[piece]
             else:
@@ -121,10 +125,10 @@ class Codec:
 
     def encode_part(self, text: str) -> bytes:
         """Ids of one part; signs that are no piece become their bytes."""
-        found: list[int] = []
+        found = array("i")
         for place, run in enumerate(self.strange(text)):
-            found += [self.byte_ids[byte] for byte in run.encode()] if place % 2 else self.backtrack(run)
-        return np.array(found, "<i4").tobytes()
+            found.extend([self.byte_ids[byte] for byte in run.encode()] if place % 2 else self.backtrack(run))
+        return found.tobytes()
 
     def encode(self, texts: Iterable[str | None]) -> list[np.ndarray]:
         """Each text's ids; null counts as empty, and an empty text has none."""
@@ -133,7 +137,7 @@ class Codec:
         for part in set().union(*split):
             if part not in known:
                 known[part] = self.encode_part(part)
-        encoded = [np.frombuffer(b"".join(map(known.__getitem__, parts)), "<i4") for parts in split]
+        encoded = [np.frombuffer(b"".join(map(known.__getitem__, parts)), "i") for parts in split]
         for memory in (known, self.fitting):
             while len(memory) > REMEMBERED:
                 memory.popitem()

@@ -80,8 +80,3 @@ def epoch_of_date(c: Column | str) -> Column:
 def timestamp_of_epoch(c: Column | str) -> Column:
     """TIMESTAMP (an instant) of epoch seconds; null stays null."""
     return F.timestamp_seconds(_col(c))
-
-
-def epoch_of_timestamp(c: Column | str) -> Column:
-    """Epoch seconds of a TIMESTAMP instant."""
-    return F.unix_seconds(_col(c))

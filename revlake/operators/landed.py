@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from revlake.functions.dates import SECONDS_PER_DAY, date_of_epoch, epoch_of_date, parse_run_date
+from revlake.functions.dates import SECONDS_PER_DAY, epoch_of_date, parse_run_date
 from revlake.spec import COMPARED_FIELDS, DEFAULT_SPEC, HistorySpec
 
 RUN_DAY = "run_day"
@@ -180,7 +180,3 @@ def daily_load_summary(landed: DataFrame, history: DataFrame, spec: HistorySpec
         (F.coalesce("_keyed_rows", zero) - F.coalesce("version_keys", zero)).alias("repeated_rows"),
         F.coalesce("appended", zero).alias("appended"),
         F.coalesce("new_ids", zero).alias("new_ids"))
-
-
-def version_day_of(c: str) -> F.Column:
-    return date_of_epoch(c)

@@ -164,10 +164,3 @@ def plan_load(stored: DataFrame, landed: DataFrame, run_days: list[date],
         F.month(RUN_DAY).alias(spec.ingest_date[1]),
         F.dayofmonth(RUN_DAY).alias(spec.ingest_date[2]),
     )
-
-
-def null_keys_per_day(landed: DataFrame, spec: HistorySpec = DEFAULT_SPEC) -> DataFrame:
-    """Rows a load drops for a null key, per run day."""
-    return (landed.select(parse_run_date(spec.run_date).alias("run_day"), spec.key)
-            .groupBy("run_day")
-            .agg(F.count(F.when(F.col(spec.key).isNull(), 1)).alias("null_ids")))

@@ -8,7 +8,6 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from revlake.functions.dates import parse_run_date_text
 from revlake.operators.skew import DEFAULT_SKEW, SkewSettings
@@ -60,47 +59,35 @@ def run_days_of(landed: DataFrame, spec: HistorySpec = DEFAULT_SPEC) -> dict[dat
     return days
 
 
-def check_run_date(text: str) -> date:
-    """The day a caller-typed run date names; ``ValueError`` if impossible."""
-    day = parse_run_date_text(text)
-    if day is None:
-        raise ValueError(f"impossible run date: {text!r}")
-    return day
-
-
 def load_landed(spark: SparkSession, landed: DataFrame, history_path: str,
                 stored: DataFrame | None = None, spec: HistorySpec = DEFAULT_SPEC,
                 skew: SkewSettings = DEFAULT_SKEW) -> LoadResult:
     """Load every run day of ``landed``, in date order, onto the history at ``history_path``.
 
-    ``stored`` is the history to load onto; by default the one at
-    ``history_path`` (empty if none is stored yet).  Rows are matched to the
+    ``stored`` is history that lies elsewhere; what ``history_path`` holds
+    already is always part of the history too.  Rows are matched to the
     stored schema by name and a type that cannot be kept fails before any
-    write.  Loading a day again appends nothing.
+    write.  Loading a day again, also after a load that stopped between two
+    passes, appends nothing more.
     """
     nulls = run_days_of(landed, spec)
     days = sorted(nulls)
     record = history_schema(landed.schema, spec)
-    base = stored
     for d in days:
         if nulls.get(d):
             log.info("load %s: dropped %d rows with a null %s", d, nulls[d], spec.key)
     for start in range(0, len(days), DAYS_PER_PASS):
         chunk = days[start:start + DAYS_PER_PASS]
-        if base is None or start:
-            stored = history_or_empty(spark, history_path, record)
-            if base is not None:
-                stored = base.unionByName(stored, allowMissingColumns=True)
-        appended = plan_load(stored, landed, chunk, spec, skew)
-        if stored.columns:
-            appended = align_to(appended, stored.schema)
-        append_history(appended, history_path, spec)
+        known = history_or_empty(spark, history_path, record)
+        if stored is not None:
+            known = stored.unionByName(known, allowMissingColumns=True)
+        append_history(align_to(plan_load(known, landed, chunk, spec, skew), known.schema), history_path, spec)
     return LoadResult(days, {d: nulls.get(d, 0) for d in days})
 
 
 def ingested_on(history: DataFrame, days: list[date], spec: HistorySpec = DEFAULT_SPEC) -> DataFrame:
-    y, m, d = (F.col(c) for c in spec.ingest_date)
     """The rows of ``history`` that were first stored on one of ``days``, read from their folders only."""
+    y, m, d = (F.col(c) for c in spec.ingest_date)
     cond = F.lit(False)
     for day in days:
         cond = cond | ((y == day.year) & (m == day.month) & (d == day.day))

@@ -28,6 +28,8 @@ def publish_to_catalog(spark: SparkSession, history: DataFrame, table: str,
                        database: str = PUBLISH_DATABASE, database_location: str | None = None) -> str:
     """Replace ``database.table`` with the current row of every record, all columns kept.
 
+    The table keeps its name and is there at every moment, see :mod:`revlake.sources.catalog`.
+
     Rows with a null key are left out and their number is logged.
     """
     left_out = history.where(F.col("id").isNull()).count()
@@ -54,8 +56,7 @@ def publish_to_jdbc(history: DataFrame, url: str, table: str, properties: dict[s
 def publish_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """The latest stored version of every record, all history columns, as a Parquet catalog table."""
     history = _history(spark, folder)
-    name = publish_to_catalog(spark, history, fresh_name("bikes"),
-                              database_location=fresh_dir(spark, "catalog"))
+    name = publish_to_catalog(spark, history, "bikes", database_location=fresh_dir(spark, "catalog"))
     return spark.table(name).select(*history.columns)
 
 
@@ -113,7 +114,10 @@ ROWS_PER_FILE = 2_000_000
 
 
 def compact_table(spark: SparkSession, table: str, rows_per_file: int = ROWS_PER_FILE) -> str:
-    """Rewrite a history table's date folders into few large files, swapped in atomically.
+    """Rewrite a history table's date folders into few large files.
+
+    The catalog takes over one date after another.  Both copies of a date hold the
+    same rows, so a reader misses none at any time.
 
     Each day's rows are spread over ``ceil(rows / rows_per_file)`` tasks by a
     hash of the row, so a large day is written in parallel and a small one
@@ -129,7 +133,10 @@ def compact_table(spark: SparkSession, table: str, rows_per_file: int = ROWS_PER
     laid_out = (history.withColumn("_bucket", bucket)
                 .repartition(max(1, sum(buckets.values())), *INGEST_DATE_COLUMNS, "_bucket")
                 .drop("_bucket"))
-    return catalog.swap_in(spark, table, laid_out, list(INGEST_DATE_COLUMNS))
+    folder = catalog.beside(spark, table)
+    laid_out.write.partitionBy(*INGEST_DATE_COLUMNS).parquet(folder)
+    catalog.replace_partitions(spark, table, folder, catalog.partitions_in(spark, folder, list(INGEST_DATE_COLUMNS)))
+    return folder
 
 
 def history_compaction(spark: SparkSession, folder: str) -> DataFrame:

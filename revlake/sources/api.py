@@ -145,8 +145,3 @@ def fetch_details(entries: DataFrame, url_template: str, partitions: int = 16,
     schema = with_url.schema.simpleString()[len("struct<"):-1]
     return with_url.repartition(partitions).mapInPandas(
         fetch, f"{schema},attempts int,status_code int,body string")
-
-
-def failed_urls(details: DataFrame) -> list[str]:
-    """URLs that never answered 200 (a short list on a healthy crawl)."""
-    return [r[0] for r in details.where(F.col("body").isNull()).select("request_url").collect()]

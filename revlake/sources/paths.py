@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def work_root(spark: SparkSession) -> str:
@@ -23,7 +23,6 @@ def work_root(spark: SparkSession) -> str:
         if not master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         root = tempfile.mkdtemp(prefix="revlake-")
-        spark.conf.set("spark.checkpoint.dir", root)
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
@@ -36,3 +35,10 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
 def fresh_name(prefix: str) -> str:
     """A new table name for one run of a publishing job."""
     return f"{prefix}_{uuid.uuid4().hex[:12]}"
+
+
+def kept(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` written to the shared folder once and read back, for results that are used more than once."""
+    folder = fresh_dir(rows.sparkSession, name)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

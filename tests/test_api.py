@@ -7,20 +7,24 @@ from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from revlake.operators.crawl import DETAIL_RECORD, CrawlFailed
+from revlake.plans.live import collect_live
 from revlake.sources.api import RetryPolicy, fetch_details, read_listing
+from revlake.sources.landing import read_landing
 
 NO_WAIT = RetryPolicy(max_attempts=3, base_delay=0.0)
 
 
 class FakeApi:
-    """Lists ``n`` ids, 100 per page; id 7 fails twice before answering, id 9 never answers.
+    """Lists ``n`` ids, 100 per page; id 7 fails twice before answering, id ``lost`` never answers.
 
     Detail requests are noted in the folder ``log``, one file for each id.
     """
 
-    def __init__(self, n: int, log: Path | None = None):
-        self.n, self.log = n, log
+    def __init__(self, n: int, log: Path | None = None, lost: int = 9):
+        self.n, self.log, self.lost = n, log, lost
 
     def requests(self, bike: int) -> int:
         noted = self.log / str(bike)
@@ -35,7 +39,7 @@ class FakeApi:
         if self.log:
             with open(self.log / str(bike), "a") as noted:
                 noted.write(".")
-        if bike == 9 or (bike == 7 and self.log and self.requests(7) < 3):
+        if bike == self.lost or (bike == 7 and self.log and self.requests(7) < 3):
             return 404, '{"error": "Not found"}'
         return 200, json.dumps({"bike": {"id": bike, "title": f"bike {bike}"}})
 
@@ -56,22 +60,16 @@ def test_details_retry_and_report_failures(spark, tmp_path):
     assert json.loads(by_id[7]["body"])["bike"]["id"] == 7 and by_id[7]["attempts"] == 3
 
 
-def test_live_crawl_lands_records_and_names_failures(spark, tmp_path):
-    from revlake.plans.cycle import CrawlFailed
-    from revlake.plans.live import collect_live
-    from revlake.sources.landing import read_landing
-
+def test_live_crawl_lands_complete_pages_and_names_failures(spark, tmp_path):
     landing, log = str(tmp_path / "landing"), tmp_path / "log"
     log.mkdir()
-    api = FakeApi(150, log)
-    with pytest.raises(CrawlFailed, match="bikes/9"):
+    api = FakeApi(250, log, lost=109)
+    with pytest.raises(CrawlFailed, match="page 2: no usable detail from https://api.invalid/bikes/109$"):
         collect_live(spark, "https://api.invalid/search", "https://api.invalid/bikes/{}", landing,
                      run_id=1, run_date="2024-4-9", transport=api, policy=NO_WAIT, fetchers=2)
-    from revlake.operators.crawl import DETAIL_RECORD
-    from pyspark.sql import types as T
     schema = T.StructType([T.StructField("run_id", T.LongType()), T.StructField("run_date", T.StringType()),
                            T.StructField("listing", T.StringType()), T.StructField("page", T.IntegerType()),
                            T.StructField("slot", T.IntegerType()), *DETAIL_RECORD.fields])
     landed = read_landing(spark, landing, schema)
-    assert sorted(r["id"] for r in landed.collect()) == [i for i in range(150) if i != 9]
-    assert [api.requests(i) for i in range(150)] == [3 if i in (7, 9) else 1 for i in range(150)]
+    assert sorted(r["id"] for r in landed.collect()) == [*range(100)]
+    assert [api.requests(i) for i in range(250)] == [3 if i in (7, 109) else 1 for i in range(250)]

@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from revlake.functions.dates import parse_run_date_text
 from revlake.operators.skew import SkewSettings
 from revlake.operators.versions import plan_load
+from revlake.plans import loads
 from revlake.plans.loads import load_landed
 from revlake.sources.history import align_to, history_or_empty, read_history
 
@@ -131,5 +132,35 @@ def test_nothing_new_over_many_days_appends_nothing(spark, tmp_path):
     assert history_of(spark, late) == {(1, 200): (2, "b")}
 
 
+def test_replay_onto_history_that_lies_elsewhere_appends_nothing(spark, tmp_path):
+    """The second load must count what the first one appended beside ``stored``."""
+    first, second = str(tmp_path / "first"), str(tmp_path / "second")
+    load_landed(spark, landed(spark, GOLDEN[:7]), first)
+    stored = read_history(spark, first)
+    for _ in range(2):
+        load_landed(spark, landed(spark, GOLDEN), second, stored=stored)
+        assert {**history_of(spark, first), **history_of(spark, second)}.keys() == EXPECTED.keys()
+        assert read_history(spark, second).count() + stored.count() == len(EXPECTED)
+
+
+def test_load_that_stopped_between_passes_goes_on(spark, tmp_path, monkeypatch):
+    whole, parts = str(tmp_path / "whole"), str(tmp_path / "parts")
+    load_landed(spark, landed(spark, GOLDEN), whole)
+    monkeypatch.setattr(loads, "DAYS_PER_PASS", 1)
+    append, written = loads.append_history, []
+
+    def stop_at_second(*arguments):
+        if len(written) == 1:
+            raise RuntimeError("stopped by the test")
+        written.append(append(*arguments))
+
+    monkeypatch.setattr(loads, "append_history", stop_at_second)
+    with pytest.raises(RuntimeError, match="stopped by the test"):
+        load_landed(spark, landed(spark, GOLDEN), parts)
+    monkeypatch.setattr(loads, "append_history", append)
+    load_landed(spark, landed(spark, GOLDEN), parts)
+    assert sorted(map(repr, read_history(spark, parts).collect())) == sorted(map(repr, read_history(spark, whole).collect()))
+
+
 def test_run_date_between_tabs():
     assert parse_run_date_text("\t2024-4-1\n") == date(2024, 4, 1)

@@ -27,22 +27,27 @@ def stored_versions(history: DataFrame, spec: HistorySpec = DEFAULT_SPEC) -> Dat
                          earliest_stored_order(spec))
 
 
+def known_keys(history: DataFrame, spec: HistorySpec = DEFAULT_SPEC) -> DataFrame:
+    """The key of every stored row that has one."""
+    return history.select(spec.key).where(F.col(spec.key).isNotNull())
+
+
 def with_previous(versions: DataFrame, values: list[str], spec: HistorySpec = DEFAULT_SPEC,
-                  skew: SkewSettings = DEFAULT_SKEW) -> DataFrame:
+                  skew: SkewSettings = DEFAULT_SKEW, counted: DataFrame | None = None) -> DataFrame:
     """Add ``prev_<value>`` from the previous version of the same key (null first).
 
-    ``prev__exists`` is true when there is a previous version.
+    ``prev__exists`` is true when there is a previous version.  ``counted`` is a
+    table in which large keys are found at less cost, such as the whole history.
     """
     marked = versions.withColumn(EXISTS, F.lit(True))
-    return neighbour(marked, [spec.key], spec.version, [(spec.version, True)],
-                     [spec.version, EXISTS, *values], "lag", PREVIOUS, skew)
+    return neighbour(marked, [spec.key], [(spec.version, True)], [spec.version, EXISTS, *values], "lag", PREVIOUS, skew, counted)
 
 
 def status_transitions(history: DataFrame, spec: HistorySpec = DEFAULT_SPEC,
                        skew: SkewSettings = DEFAULT_SKEW) -> DataFrame:
     """Counts of (status before, status after) over consecutive versions."""
     pairs = with_previous(stored_versions(history, spec).select(spec.key, spec.version, "status"),
-                          ["status"], spec, skew)
+                          ["status"], spec, skew, known_keys(history, spec))
     return (pairs.where(F.col(PREVIOUS + EXISTS))
             .groupBy(F.col(PREVIOUS + "status").alias("from_status"), F.col("status").alias("to_status"))
             .agg(F.count(F.lit(1)).alias("transitions")))
@@ -57,7 +62,7 @@ def field_change_log(history: DataFrame, fields: tuple[str, ...] = COMPARED_FIEL
                      spec: HistorySpec = DEFAULT_SPEC, skew: SkewSettings = DEFAULT_SKEW) -> DataFrame:
     """One row per field that changed between consecutive versions of a record."""
     versions = stored_versions(history, spec).select(spec.key, spec.version, *fields)
-    pairs = with_previous(versions, list(fields), spec, skew).where(F.col(PREVIOUS + EXISTS))
+    pairs = with_previous(versions, list(fields), spec, skew, known_keys(history, spec)).where(F.col(PREVIOUS + EXISTS))
     changes = F.array(*[
         F.when(~F.col(f).eqNullSafe(F.col(PREVIOUS + f)),
                F.struct(F.lit(f).alias("field"),
@@ -74,8 +79,7 @@ def validity_intervals(history: DataFrame, spec: HistorySpec = DEFAULT_SPEC,
                        skew: SkewSettings = DEFAULT_SKEW) -> DataFrame:
     """Each stored version valid from itself until the next greater version of its record."""
     versions = stored_versions(history, spec).select(spec.key, spec.version, "status", "title")
-    nxt = neighbour(versions, [spec.key], spec.version, [(spec.version, True)],
-                    [spec.version], "lead", "next_", skew)
+    nxt = neighbour(versions, [spec.key], [(spec.version, True)], [spec.version], "lead", "next_", skew, known_keys(history, spec))
     valid_to = timestamp_of_epoch(F.col("next_" + spec.version))
     return nxt.select(spec.key, spec.version,
                       timestamp_of_epoch(spec.version).alias("valid_from"),
@@ -89,7 +93,7 @@ def revision_positions(history: DataFrame, spec: HistorySpec = DEFAULT_SPEC,
     order = [(spec.version, True), *[(c, True) for c in spec.ingest_date], (spec.revision, True)]
     rows = history.where(F.col(spec.key).isNotNull()).select(spec.key, spec.version, spec.revision,
                                                              *spec.ingest_date)
-    ranked = running_sums(rows, [spec.key], spec.version, order, {"position": F.lit(1)}, skew)
+    ranked = running_sums(rows, [spec.key], order, {"position": F.lit(1)}, skew)
     return ranked.select(spec.key, spec.version, spec.revision, *spec.ingest_date,
                          F.col("position").cast("int").alias("position"))
 

@@ -1,15 +1,13 @@
 """Per-key ordered computations that stay balanced when one key is huge.
 
-A window partitioned by a key sends all rows of that key to one task.  When a
-single record holds a large share of all rows (a fleet record re-stamped all
-day, say) that task does most of the work.  The operators here cut each hot
-key into equal-width ranges of its (numeric) ordering column, compute within
-the ranges in parallel, and stitch neighbouring ranges together through a
-per-range table of at most ``max_hot_keys * splits`` rows, which is therefore
-safe to broadcast.
-
-Finding the hot keys costs one partially aggregated pass over the key column
-(count, min and max per key); ordinary keys keep a single range.
+A window partitioned by a key sends all rows of that key to one task.  Where a key
+has very many rows (a fleet record re-stamped all day, say), its rows are sorted
+into ranges of about equal size first.  Each range is computed by itself, and a
+small table with one row for each range carries sums or end rows from one range to
+the next.  Any type that Spark can sort will do.
+
+Finding such keys costs one count over the key column.  Most tables have none; then
+the plan is the plain window.
 """
 
 from __future__ import annotations
@@ -19,23 +17,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from revlake.sources.paths import kept
+
 SPLIT = "_split"
-HOT = "_hot"
 
 
 @dataclass(frozen=True)
 class SkewSettings:
-    """How hot keys are detected and split.
-
-    rows_per_split: a key with more rows than this is split.
-    splits: number of ranges a hot key is cut into.
-    max_hot_keys: most keys split at once; further keys stay whole and are
-      still computed exactly, only without the split.
-    """
+    """When keys are split: one with more than ``rows_per_split`` rows is cut into ranges of about that size."""
 
     rows_per_split: int = 2_000_000
-    splits: int = 64
-    max_hot_keys: int = 10_000
 
 
 DEFAULT_SKEW = SkewSettings()
@@ -54,89 +45,66 @@ def sort_columns(order: list[tuple[str, bool]], reverse: bool = False) -> list[C
     return out
 
 
-def with_splits(df: DataFrame, keys: list[str], order: str,
-                settings: SkewSettings = DEFAULT_SKEW) -> DataFrame:
-    """Add ``_split`` (range of ``order`` within a hot key, else 0) and ``_hot``.
+def split_hot(df: DataFrame, keys: list[str], order: list[tuple[str, bool]], settings: SkewSettings = DEFAULT_SKEW,
+              counted: DataFrame | None = None) -> tuple[DataFrame, DataFrame | None]:
+    """``df`` with ``_split``, and the rows of its hot keys alone, None if there are none.
 
-    Nulls of ``order`` sort first and stay in range 0; non-null values of a
-    hot key fall in ranges 1..splits by value, so equal values share a range
-    and ordering by ``order`` inside ranges agrees with the whole key.
+    ``_split`` ascends with ``order`` within a hot key and is the same for rows that
+    are equal in it; other keys have one value.  ``counted`` is a cheaper table with
+    at least as many rows of each key as ``df``.
     """
-    value = F.col(order).cast("double")
-    hot = (df.groupBy(*keys)
-           .agg(F.count(F.lit(1)).alias("_rows"), F.min(value).alias("_lo"), F.max(value).alias("_hi"))
-           .where(F.col("_rows") > settings.rows_per_split)
-           .orderBy(F.desc("_rows")).limit(settings.max_hot_keys)
-           .select(*keys, "_lo", "_hi", F.lit(True).alias(HOT)))
-    joined = df.join(F.broadcast(hot), keys, "left")
-    width = (F.col("_hi") - F.col("_lo")) / settings.splits
-    offset = F.when(width > 0, F.floor((value - F.col("_lo")) / width)).otherwise(F.lit(0))
-    split = (F.when(F.col(HOT).isNull() | value.isNull(), F.lit(0))
-             .otherwise(F.least(offset, F.lit(settings.splits - 1)) + 1))
-    return (joined.withColumn(SPLIT, split.cast("int"))
-            .withColumn(HOT, F.coalesce(F.col(HOT), F.lit(False)))
-            .drop("_lo", "_hi"))
-
-
-def running_sums(df: DataFrame, keys: list[str], order: str, order_cols: list[tuple[str, bool]],
-                 sums: dict[str, Column], settings: SkewSettings = DEFAULT_SKEW) -> DataFrame:
-    """For each row, running totals of ``sums`` over its key in ``order_cols`` order.
-
-    ``order`` is the leading ordering column used to cut hot keys; rows tied
-    on all of ``order_cols`` are counted in row order (a ROWS frame).  The
-    expressions must be non-negative, as counts are.
+    counts = (df if counted is None else counted).groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    counts = counts.where(F.col("_rows") > settings.rows_per_split)
+    total = counts.agg(F.sum("_rows")).first()[0]
+    if total is None:
+        return df.withColumn(SPLIT, F.lit(0)), None
+    hot = kept(counts.select(*keys), "hot-keys")
+    ranged = df.join(hot, keys, "left_semi").repartitionByRange(
+        -(-total // settings.rows_per_split), *map(F.col, keys), *sort_columns(order))
+    ranged = kept(ranged.withColumn(SPLIT, F.spark_partition_id()), "hot-rows")
+    return df.join(hot, keys, "left_anti").withColumn(SPLIT, F.lit(0)).unionByName(ranged), ranged
+
+
+def running_sums(df: DataFrame, keys: list[str], order: list[tuple[str, bool]], sums: dict[str, Column],
+                 settings: SkewSettings = DEFAULT_SKEW, counted: DataFrame | None = None) -> DataFrame:
+    """For each row, running totals of ``sums`` over its key in ``order``.
+
+    Rows tied on all of ``order`` are counted in row order (a ROWS frame).
     """
-    split_df = with_splits(df, keys, order, settings)
-    local = Window.partitionBy(*keys, SPLIT).orderBy(*sort_columns(order_cols)).rowsBetween(
+    rows, hot = split_hot(df, keys, order, settings, counted)
+    to_here = Window.partitionBy(*keys, SPLIT).orderBy(*sort_columns(order)).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    out = split_df.select("*", *[F.sum(expr).over(local).alias(f"_local_{name}")
-                                 for name, expr in sums.items()])
-    # A range's total is the running total at its last row; prefix them per key.
-    totals = (out.where(F.col(HOT)).groupBy(*keys, SPLIT)
-              .agg(*[F.max(f"_local_{name}").alias(f"_total_{name}") for name in sums]))
-    before = Window.partitionBy(*keys).orderBy(SPLIT).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*keys, SPLIT, *[
-        F.coalesce(F.sum(f"_total_{name}").over(before), F.lit(0)).alias(f"_offset_{name}")
-        for name in sums])
-    out = out.join(F.broadcast(offsets), [*keys, SPLIT], "left")
-    for name in sums:
-        out = out.withColumn(name, F.col(f"_local_{name}") + F.coalesce(F.col(f"_offset_{name}"), F.lit(0)))
-    return out.drop(SPLIT, HOT, *[f"_local_{n}" for n in sums], *[f"_offset_{n}" for n in sums])
-
-
-def neighbour(df: DataFrame, keys: list[str], order: str, order_cols: list[tuple[str, bool]],
-              values: list[str], direction: str, prefix: str,
-              settings: SkewSettings = DEFAULT_SKEW) -> DataFrame:
+    rows = rows.select("*", *[F.sum(expr).over(to_here).alias(name) for name, expr in sums.items()])
+    if hot is None:
+        return rows.drop(SPLIT)
+    totals = hot.groupBy(*keys, SPLIT).agg(*[F.sum(expr).alias(f"_before_{name}") for name, expr in sums.items()])
+    earlier = Window.partitionBy(*keys).orderBy(SPLIT).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*keys, SPLIT, *[F.sum(f"_before_{name}").over(earlier).alias(f"_before_{name}") for name in sums])
+    rows = rows.join(offsets, [*keys, SPLIT], "left")
+    return rows.withColumns({name: F.col(name) + F.coalesce(f"_before_{name}", F.lit(0)) for name in sums}).drop(
+        SPLIT, *[f"_before_{name}" for name in sums])
+
+
+def neighbour(df: DataFrame, keys: list[str], order: list[tuple[str, bool]], values: list[str], direction: str, prefix: str,
+              settings: SkewSettings = DEFAULT_SKEW, counted: DataFrame | None = None) -> DataFrame:
     """Add ``prefix + value`` holding the previous (``'lag'``) or next (``'lead'``)
-    row's values within the key in ``order_cols`` order.
+    row's values within the key in ``order``.
 
-    ``order_cols`` must order rows totally within a key for the result to be
-    deterministic.  Hot keys are computed per range; the first (last) row of a
-    range takes its neighbour from the range before (after) it.
+    ``order`` must order rows totally within a key for the result to be
+    deterministic.  The first (last) row of a range takes its neighbour from the
+    range before (after) it.
     """
     if direction not in ("lag", "lead"):
         raise ValueError("direction must be 'lag' or 'lead'")
-    split_df = with_splits(df, keys, order, settings)
-    forward = sort_columns(order_cols)
-    backward = sort_columns(order_cols, reverse=True)
-    local = Window.partitionBy(*keys, SPLIT).orderBy(*forward)
+    rows, hot = split_hot(df, keys, order, settings, counted)
     fn = F.lag if direction == "lag" else F.lead
-    packed = F.struct(*[F.col(v) for v in values])
-    out = split_df.select("*", fn(packed).over(local).alias("_near"),
-                          F.row_number().over(local).alias("_pos"),
-                          F.count(F.lit(1)).over(Window.partitionBy(*keys, SPLIT)).alias("_size"))
-    # The far end of every range of a hot key: its last row for 'lag', first for 'lead'.
-    ends = (split_df.where(F.col(HOT))
-            .withColumn("_r", F.row_number().over(Window.partitionBy(*keys, SPLIT).orderBy(
-                *(backward if direction == "lag" else forward))))
-            .where(F.col("_r") == 1)
-            .select(*keys, SPLIT, packed.alias("_end")))
-    step = Window.partitionBy(*keys).orderBy(SPLIT)
-    carried = ends.select(*keys, SPLIT, fn("_end").over(step).alias("_carry"))
-    out = out.join(F.broadcast(carried), [*keys, SPLIT], "left")
-    edge = (F.col("_pos") == 1) if direction == "lag" else (F.col("_pos") == F.col("_size"))
-    near = F.when(edge & F.col("_carry").isNotNull(), F.col("_carry")).otherwise(F.col("_near"))
-    out = out.withColumn("_near", near)
-    for v in values:
-        out = out.withColumn(prefix + v, F.col("_near")[v])
-    return out.drop(SPLIT, HOT, "_near", "_pos", "_size", "_carry")
+    packed = F.struct(*values)
+    part = Window.partitionBy(*keys, SPLIT)
+    rows = rows.withColumn("_near", fn(packed).over(part.orderBy(*sort_columns(order))))
+    if hot is not None:
+        # The end of every range that faces the row asked for: its last row for 'lag', the first for 'lead'.
+        facing = part.orderBy(*sort_columns(order, reverse=direction == "lag"))
+        ends = hot.withColumn("_place", F.row_number().over(facing)).where(F.col("_place") == 1)
+        carried = ends.select(*keys, SPLIT, fn(packed).over(Window.partitionBy(*keys).orderBy(SPLIT)).alias("_carried"))
+        rows = rows.join(carried, [*keys, SPLIT], "left").withColumn("_near", F.coalesce("_near", "_carried")).drop("_carried")
+    return rows.select("*", *[F.col("_near")[value].alias(prefix + value) for value in values]).drop(SPLIT, "_near")

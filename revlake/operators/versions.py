@@ -146,7 +146,8 @@ def plan_load(stored: DataFrame, landed: DataFrame, run_days: list[date],
             .groupBy(spec.key, spec.version)
             .agg(F.min(CLASS).alias(CLASS)))
     counts = {f"_seen{j}": F.when(F.col(CLASS) == j, 1).otherwise(0) for j in range(len(days) + 1)}
-    ranked = running_sums(keys, [spec.key], spec.version, [(spec.version, True)], counts, skew)
+    ranked = running_sums(keys, [spec.key], [(spec.version, True)], counts, skew,
+                          stored.select(spec.key).union(batch.select(spec.key)).where(F.col(spec.key).isNotNull()))
     revision = sum(F.when(F.col(CLASS) >= j, F.col(f"_seen{j}")).otherwise(0) for j in range(len(days) + 1))
     fresh = with_version_key(
         ranked.where(F.col(CLASS) >= 1).select(spec.key, spec.version, revision.cast("int").alias(spec.revision)),

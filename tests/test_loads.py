@@ -83,7 +83,7 @@ def test_split_hot_keys_number_the_same(spark):
                                                    "ingest_day").collect())
 
     whole = numbers(SkewSettings(rows_per_split=10**9))
-    split = numbers(SkewSettings(rows_per_split=20, splits=7))
+    split = numbers(SkewSettings(rows_per_split=20))
     assert whole == split and len(whole) == 405
 
 

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import date
+
+import pytest
 from pyspark.sql import functions as F
 
 from revlake.operators import sequences
-from revlake.operators.skew import SkewSettings
+from revlake.operators.skew import SkewSettings, neighbour, running_sums, split_hot
+from revlake.operators.versions import plan_load
 
 WHOLE = SkewSettings(rows_per_split=10**9)
-SPLIT = SkewSettings(rows_per_split=15, splits=5)
+SPLIT = SkewSettings(rows_per_split=15)
 
 
 def history(spark):
@@ -46,3 +50,31 @@ def test_positions_gap_free(spark):
     per_id = split.groupBy("id").agg(F.count(F.lit(1)).alias("n"), F.max("position").alias("m"),
                                      F.count_distinct("position").alias("d")).collect()
     assert all(r["n"] == r["m"] == r["d"] for r in per_id)
+
+
+@pytest.mark.parametrize("kind", ["long", "string", "date", "timestamp"])
+def test_a_hot_record_is_cut_evenly_whatever_the_version(spark, kind):
+    """One version lies far before all others; ranges by value would leave the rest together."""
+    day = F.when(F.col("id") == 0, F.lit(-20_000)).otherwise(F.col("id"))
+    version = {"long": day * 86_400, "string": F.date_from_unix_date(day.cast("int")).cast("string"),
+               "date": F.date_from_unix_date(day.cast("int")), "timestamp": F.timestamp_seconds(day * 86_400)}[kind]
+    rows = spark.range(4000).select(F.lit(7).alias("key"), version.alias("version"), "id").union(
+        spark.range(3).select(F.lit(8), F.lit(None).cast(kind), "id"))
+    order = [("version", True), ("id", True)]
+    settings = SkewSettings(rows_per_split=500)
+    _, hot = split_hot(rows, ["key"], order, settings)
+    sizes = [row["count"] for row in hot.groupBy("_split").count().collect()]
+    assert len(sizes) >= 7 and max(sizes) < 1000
+    found = running_sums(rows, ["key"], order, {"place": F.lit(1)}, settings)
+    assert found.where("place <> id + 1").count() == 0 and found.count() == 4003
+    near = neighbour(rows, ["key"], order, ["id"], "lead", "next_", settings)
+    assert near.where("next_id = id + 1").count() == 3999 + 2 and near.where("next_id is null").count() == 2
+
+
+def test_text_versions_load_and_number(spark):
+    landed = spark.createDataFrame([(1, "2024-4-1", "all", 1, n, 5, f"2024-01-{n:02}T00:00:00Z") for n in range(1, 29)],
+                                   "run_id long, run_date string, listing string, page int, slot int, id long, registration_updated_at string")
+    stored = spark.createDataFrame([(5, None), (5, "2024-01-03T12:00:00Z")], "id long, registration_updated_at string")
+    for settings in (WHOLE, SPLIT):
+        found = plan_load(stored, landed, [date(2024, 4, 1)], skew=settings).orderBy("registration_updated_at").collect()
+        assert [row["revision_number"] for row in found] == [2, 3, 4, *range(6, 31)]

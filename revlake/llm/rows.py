@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -26,6 +27,14 @@ def bounded(batch: pa.RecordBatch, place: int) -> Iterator[pa.RecordBatch]:
             yield batch.slice(start, end - start)
 
 
+def give_back_memory() -> None:
+    """Return freed memory to the system, also what the C library keeps for later, where it can."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def add_columns(rows: DataFrame, start: Callable[[], Callable], added: str,
                 inputs: Sequence[str] = ("text",), keep: Sequence[str] = ("doc_id",)) -> DataFrame:
     """The columns ``keep`` of ``rows`` and the columns ``added`` (a DDL string).
@@ -49,7 +58,8 @@ def add_columns(rows: DataFrame, start: Callable[[], Callable], added: str,
                 columns = compute(*(piece.column(place).to_pylist() for place in places))
                 yield pa.RecordBatch.from_arrays(
                     [*piece.columns[:len(keep)], *map(pa.array, columns, types)], names=schema.names)
-        pa.default_memory_pool().release_unused()
+        del compute
+        give_back_memory()
 
     return source.mapInArrow(run, schema)
 

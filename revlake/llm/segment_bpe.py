@@ -13,7 +13,6 @@ import base64
 import hashlib
 import os
 from collections.abc import Iterable
-from functools import lru_cache
 
 import numpy as np
 import regex
@@ -44,12 +43,8 @@ class Encoder:
         self.known: dict[str, bytes] = {}
 
     @classmethod
-    @lru_cache(maxsize=1)
     def from_folder(cls, folder: str) -> Encoder:
-        """Read the rank file of a tokenizer folder: a base64 token and its rank in each line.
-
-        Later tasks of the same worker get the same encoder with all it remembers.
-        """
+        """Read the rank file of a tokenizer folder: a base64 token and its rank in each line."""
         with open(os.path.join(folder, RANK_FILE), "rb") as lines:
             return cls({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)})
 

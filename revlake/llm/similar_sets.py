@@ -286,7 +286,8 @@ def grouped(documents: DataFrame, width: int, threshold: float) -> DataFrame:
                           F.max("class").over(same).alias("last")).where("a < last").select("a", "b"))
     families = saved(connected_components(edges), "families")
 
-    members = saved(profiles.join(families.withColumnRenamed("node", "class"), "class").groupBy("class", "root")
+    # Only the first copy in each task has a signature, so a text with very many copies brings few rows here.
+    members = saved(profiles.where("signature is not null").join(families.withColumnRenamed("node", "class"), "class").groupBy("class", "root")
                     .agg(F.min("row").alias("row"), F.first("n_shingles").alias("size"),
                          F.max("signature").alias("signature")), "members")
     closer = connected_components(compare_signatures(members, bands)).withColumnRenamed("node", "class")

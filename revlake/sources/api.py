@@ -10,18 +10,18 @@ and a request that never succeeds is returned with its last status so the
 crawl can fail naming every such URL after the good records are landed.
 
 ``transport`` is any picklable callable ``(url, params) -> (status, body)``;
-the default uses ``urllib`` with a timeout and TLS verification.
+it may add the seconds to wait that the server asks for.  The default keeps one
+TLS connection open in each task.
 """
 
 from __future__ import annotations
 
+import http.client
 import json
 import time
-import urllib.error
 import urllib.parse
-import urllib.request
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -32,34 +32,67 @@ Transport = Callable[[str, dict], tuple]
 RETRIED = {404, 429, 500, 502, 503, 504}
 
 
-def http_transport(url: str, params: dict, timeout: float = 30.0) -> tuple:
-    """GET ``url`` with query ``params``: ``(status, body)``, status None on a connection error."""
-    full = f"{url}?{urllib.parse.urlencode(params)}" if params else url
-    try:
-        with urllib.request.urlopen(full, timeout=timeout) as response:
-            return response.status, response.read().decode("utf-8")
-    except urllib.error.HTTPError as err:
-        return err.code, err.read().decode("utf-8", "replace")
-    except (urllib.error.URLError, TimeoutError, ConnectionError):
-        return None, None
+class KeptConnections:
+    """GET over one connection for each host, kept open between requests; every task has its own.
+
+    A call gives ``(status, body, seconds)``: status None on a connection error, and
+    the seconds that the server asks to wait before the next request, or None.
+    """
+
+    def __init__(self, timeout: float = 30.0, connect: Callable = http.client.HTTPSConnection):
+        self.timeout, self.connect, self.open = timeout, connect, {}
+
+    def __getstate__(self) -> dict:
+        return {**self.__dict__, "open": {}}
+
+    def __call__(self, url: str, params: dict) -> tuple:
+        host, target = urllib.parse.urlsplit(url)[1:3]
+        query = urllib.parse.urlencode(params)
+        for fresh in (host not in self.open, True):
+            connection = self.open.pop(host, None) or self.connect(host, timeout=self.timeout)
+            try:
+                connection.request("GET", f"{target}?{query}" if query else target)
+                answer = connection.getresponse()
+                body = answer.read().decode("utf-8", "replace")
+            except (http.client.HTTPException, OSError):
+                connection.close()
+                if fresh:
+                    return None, None, None
+                continue  # The server had closed the kept connection.
+            self.open[host] = connection
+            wait = answer.headers.get("Retry-After") or ""
+            return answer.status, body, float(wait) if wait.isdigit() else None
+
+
+http_transport = KeptConnections()
 
 
 @dataclass(frozen=True)
 class RetryPolicy:
+    """Attempts for each request, and the waits between requests.
+
+    A wait doubles with each attempt from ``base_delay`` seconds, and is never
+    shorter than the server asks.  ``interval`` is the least time between two requests
+    of a task.
+    """
+
     max_attempts: int = 3
     base_delay: float = 2.0
+    interval: float = 0.0
+    sleep: Callable[[float], None] = time.sleep
 
     def call(self, transport: Transport, url: str, params: dict) -> tuple[int, object, object]:
         """(attempts made, last status, body of the first 200 or None)."""
-        status = None
         for attempt in range(1, self.max_attempts + 1):
-            status, body = transport(url, params)
+            if self.interval:
+                self.sleep(self.interval)
+            status, body, *asked = transport(url, params)
             if status == 200:
                 return attempt, status, body
             if status is not None and status not in RETRIED:
                 return attempt, status, None
             if attempt < self.max_attempts:
-                time.sleep(self.base_delay * 2 ** (attempt - 1))
+                self.sleep(max(self.base_delay * 2 ** (attempt - 1), *(wait or 0 for wait in asked), 0))
         return self.max_attempts, status, None
 
 
@@ -123,12 +156,15 @@ def read_listing(spark: SparkSession, url: str, partitions: int = 4, per_page: i
 
 
 def fetch_details(entries: DataFrame, url_template: str, partitions: int = 16,
-                  transport: Transport = http_transport, policy: RetryPolicy = RetryPolicy()) -> DataFrame:
+                  transport: Transport = http_transport, policy: RetryPolicy = RetryPolicy(),
+                  requests_per_second: float | None = None) -> DataFrame:
     """Fetch the detail of every listed id: request_url, attempts, status_code, body.
 
     ``url_template`` holds ``{}`` where the id goes.  ``partitions`` tasks
-    run at once.
+    run at once and share ``requests_per_second``, if it is given.
     """
+    if requests_per_second:
+        policy = replace(policy, interval=partitions / requests_per_second)
     prefix, suffix = url_template.split("{}")
     with_url = entries.withColumn("request_url", F.concat(F.lit(prefix), F.col("bike_id").cast("string"),
                                                           F.lit(suffix)))

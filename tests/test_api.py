@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import pickle
 from pathlib import Path
 
 import pytest
@@ -11,7 +12,7 @@ from pyspark.sql import types as T
 
 from revlake.operators.crawl import DETAIL_RECORD, CrawlFailed
 from revlake.plans.live import collect_live
-from revlake.sources.api import RetryPolicy, fetch_details, read_listing
+from revlake.sources.api import KeptConnections, RetryPolicy, fetch_details, read_listing
 from revlake.sources.landing import read_landing
 
 NO_WAIT = RetryPolicy(max_attempts=3, base_delay=0.0)
@@ -73,3 +74,45 @@ def test_live_crawl_lands_complete_pages_and_names_failures(spark, tmp_path):
     landed = read_landing(spark, landing, schema)
     assert sorted(r["id"] for r in landed.collect()) == [*range(100)]
     assert [api.requests(i) for i in range(250)] == [3 if i in (7, 109) else 1 for i in range(250)]
+
+
+class FakeServer:
+    """Stands in for connections to one host: answers from a list, and notes what is asked of it."""
+
+    def __init__(self, *answers):
+        self.answers, self.opened, self.asked = [*answers], 0, []
+
+    def __call__(self, host, timeout):
+        self.opened += 1
+        return self
+
+    def request(self, method, target):
+        self.asked.append(target)
+
+    def getresponse(self):
+        answer = self.answers.pop(0)
+        if isinstance(answer, Exception):
+            raise answer
+        status, text, self.headers = answer
+        self.status, self.read = status, lambda: text.encode()
+        return self
+
+    def close(self):
+        pass
+
+
+def test_a_task_keeps_its_connection_and_waits_as_long_as_the_server_asks():
+    server, waits = FakeServer((429, "", {"Retry-After": "7"}), (503, "", {}), (200, "ü", {}), (200, "b", {})), []
+    transport, policy = KeptConnections(connect=server), RetryPolicy(base_delay=1.0, sleep=waits.append)
+    assert policy.call(transport, "https://api.invalid/bikes/1", {"page": "2"}) == (3, 200, "ü")
+    assert RetryPolicy(interval=0.5, sleep=waits.append).call(transport, "https://api.invalid/bikes/2", {}) == (1, 200, "b")
+    assert server.opened == 1 and waits == [7, 2, 0.5]
+    assert server.asked == ["/bikes/1?page=2"] * 3 + ["/bikes/2"]
+
+
+def test_a_connection_that_the_server_closed_is_opened_again_once():
+    server = FakeServer((200, "a", {}), ConnectionResetError(), (200, "b", {}), TimeoutError(), TimeoutError())
+    transport = KeptConnections(connect=server)
+    assert [transport("https://api.invalid/x", {})[:2] for _ in range(3)] == [(200, "a"), (200, "b"), (None, None)]
+    assert server.opened == 3
+    assert pickle.loads(pickle.dumps(KeptConnections())).open == {}

@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revlake.sources.paths import fresh_dir
 
+#: Nodes that a task holds at once while it shortens links.
+NODES_AT_ONCE = 500_000
+
 
 def saved(rows: DataFrame, name: str) -> DataFrame:
     """``rows`` written to the shared folder and read back: lost executors cost no more than a reread."""
@@ -16,10 +22,37 @@ def saved(rows: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def shortened(links: DataFrame) -> DataFrame:
+    """Links (a, b) that connect the same nodes, each node straight to the smallest one its task knows for it."""
+    def lowest(above: dict[int, int], node: int) -> int:
+        while above[node] != node:
+            above[node] = node = above[above[node]]
+        return node
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        above: dict[int, int] = {}
+
+        def stars() -> pa.RecordBatch:
+            found = [(node, lowest(above, node)) for node in above if above[node] != node]
+            return pa.RecordBatch.from_arrays([pa.array([pair[side] for pair in found], pa.int64()) for side in (0, 1)], ["a", "b"])
+
+        for batch in batches:
+            for a, b in zip(*(column.to_pylist() for column in batch.columns)):
+                a, b = lowest(above, above.setdefault(a, a)), lowest(above, above.setdefault(b, b))
+                above[max(a, b)] = min(a, b)
+            if len(above) > NODES_AT_ONCE:
+                yield stars()
+                above.clear()
+        yield stars()
+
+    return links.mapInArrow(run, "a long, b long")
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """The component of every node of ``edges`` (columns a, b): node, root, its smallest node.
 
-    Nodes hang ever lower: first the larger neighbours of each node are linked to
+    Each task first shortens the chains among its own links.  Then nodes hang ever
+    lower: first the larger neighbours of each node are linked to
     its smallest neighbour, then the smaller ones, until nothing changes.  Each
     step is a grouping and a join, whatever the size of a component; loops from a
     node to itself and nulls do not count.
@@ -27,7 +60,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     def tidy(links: DataFrame) -> DataFrame:
         return links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct()
 
-    links, mark = saved(tidy(edges), "links"), None
+    links, mark = saved(shortened(tidy(edges)), "links"), None
     while True:
         now = links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
         if now == mark:

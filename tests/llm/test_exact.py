@@ -13,7 +13,7 @@ import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
-from revlake.llm import (contamination, language_model, personal_data, rules, segment_bpe, similar_sets, token_files)
+from revlake.llm import (contamination, graphs, language_model, personal_data, rules, segment_bpe, similar_sets, token_files)
 from pyspark.sql import functions as F
 
 
@@ -190,6 +190,28 @@ def test_terms_that_give_someone_away_are_generalised(spark, empty):
     assert personal_data.sanitise(empty, personal_data.disclosing_terms(empty)).count() == 0
 
 
+def test_spans_are_in_order_however_many_terms_there_are(spark, monkeypatch):
+    docs = spark.createDataFrame([(1, "ab cd ef ab gh x@example.org cd", 1, 2), (2, None, 1, 2)],
+                                 "doc_id long, text string, earlier_spans0 int, whole_text int")
+    terms = spark.createDataFrame([(term, 1.0) for term in ("ab", "cd", "ef", "gh")], "term string, disclosure double")
+    once = personal_data.sanitise(docs, terms, docs.columns).orderBy("doc_id").collect()
+    monkeypatch.setattr(personal_data, "TERMS_PER_PASS", 1)
+    assert personal_data.sanitise(docs, terms, docs.columns).orderBy("doc_id").collect() == once
+    assert [span["start"] for span in once[0]["spans"]] == [15, 0, 3, 6, 9, 12, 29]
+    assert once[0]["clean_text"] == "[TERM] [TERM] [TERM] [TERM] [TERM] [EMAIL] [TERM]" and once[1]["clean_text"] == ""
+
+
+def test_different_people_have_different_hashes():
+    # Made-up addresses; the search ends at two with the same 32-bit checksum.
+    chance, pairs = random.Random(2), {}
+    for _ in range(400_000):
+        address = "".join(chance.choices("abcdefghijklmnopqrstuvwxyz", k=9)) + "@example.org"
+        other = pairs.setdefault(zlib.crc32(address.encode()), address)
+        if other != address:
+            break
+    assert other != address and personal_data.entity_text(address)[1] != personal_data.entity_text(other)[1]
+
+
 def prose(chance, words):
     """Made-up text of so many words, each text with others."""
     return " ".join("".join(chance.choice(["ka", "lo", "mi", "ter", "su", "ven"]) for _ in range(3)) for _ in range(words))
@@ -267,3 +289,14 @@ def test_equal_words_hash_alike_wherever_they_stand(monkeypatch):
     assert whole.tolist() == in_blocks.tolist() and len(whole) == len(words)
     assert [whole.tolist().index(value) for value in whole] == [words.index(word) for word in words]
     assert not len(similar_sets.WordHashes().of(b" \n")) and not len(similar_sets.WordHashes().of(b""))
+
+
+def test_components_of_long_chains_and_repeated_links(spark, monkeypatch):
+    monkeypatch.setattr(graphs, "NODES_AT_ONCE", 50)
+    chance = random.Random(3)
+    order = chance.sample(range(-300, 300), 600)
+    links = [*zip(order[:400], order[1:401]), (order[450], order[451]), (order[451], order[450]), (order[5], order[5]), (None, 7)]
+    chance.shuffle(links)
+    edges = spark.createDataFrame(links, "a long, b long").repartition(5)
+    found = {row["node"]: row["root"] for row in graphs.connected_components(edges).collect()}
+    assert found == {**{node: min(order[:401]) for node in order[:401]}, **{node: min(order[450:452]) for node in order[450:452]}}

@@ -61,6 +61,15 @@ def test_quality_from_good_and_unlabelled_texts(labelled):
     assert quality.score_documents(documents, quality.train(documents, labels.limit(0), F.lit(True))).count() == 603
 
 
+def test_quality_learns_from_all_unlabelled_texts_in_parts(labelled, monkeypatch):
+    documents, labels = labelled
+    monkeypatch.setattr(quality, "ROWS_PER_PART", 250)
+    model = quality.train(documents, labels, F.col("doc_id") % 7 != 3)
+    again = quality.train(documents.repartition(7), labels, F.col("doc_id") % 7 != 3)
+    assert np.allclose(model.weights, again.weights) and np.isclose(model.prior, again.prior)
+    assert accuracy(quality.score_documents(documents, model), lambda number: number % 4 != 0, 0.7) > 0.95
+
+
 def test_cleaning_drops_what_is_called_bad(spark, monkeypatch):
     docs = spark.createDataFrame([(1, "a", 0.6), (2, "b", 0.8)], "doc_id long, text string, known double")
     monkeypatch.setattr(corpus_pipeline, "read_table", lambda *_: None)

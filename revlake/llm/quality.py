@@ -12,15 +12,18 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from revlake.llm.rows import add_columns, by_row, labelled_texts, sampled
+from revlake.llm.rows import add_columns, by_row, sampled
 
 #: Byte groups whose share of a text describes its shape.
 BYTE_GROUPS = (b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b"!?", b"|", b"#*$%&<>{}[]\\^~=_", b".,;:", b"'\"()-", b"@/+", b"\n", b" \t")
 #: The prior's estimate never reaches a corpus without any bad or good text.
 PRIOR_RANGE = (0.05, 0.98)
+#: Unlabelled texts that one task fits a model on.
+ROWS_PER_PART = 20_000
 #: Texts that score less are bad.
 GOOD = 0.7
 
@@ -87,17 +90,12 @@ def estimate_prior(good: np.ndarray, mixed: np.ndarray, rounds: int = 300) -> fl
     return float(np.clip(share_b[best] / share_a[best], *PRIOR_RANGE))
 
 
-def fit(good_texts: list[str], mixed_texts: list[str], rounds: int = 600, keep_small: float = 1e-4) -> QualityModel:
-    """Fit the quality model; ``keep_small`` is an L2 penalty.
+def scaled(shapes: np.ndarray, middle: np.ndarray, spread: np.ndarray) -> np.ndarray:
+    return np.c_[np.clip((shapes - middle) / spread, -8, 8), np.ones(len(shapes))]
 
-    Without good or without mixed texts every text scores 1.
-    """
-    width = len(shape(""))
-    if not good_texts or not mixed_texts:
-        return QualityModel(np.zeros(width), 40.0, np.zeros(width), np.ones(width), 1.0)
-    good, mixed = np.array([*map(shape, good_texts)]), np.array([*map(shape, mixed_texts)])
-    middle, spread = good.mean(0), good.std(0) + 0.02
-    good, mixed = (np.c_[np.clip((x - middle) / spread, -8, 8), np.ones(len(x))] for x in (good, mixed))
+
+def fit(good: np.ndarray, mixed: np.ndarray, rounds: int = 600, keep_small: float = 1e-4) -> np.ndarray:
+    """Weights for scaled shapes, and the prior, from good and unlabelled texts; ``keep_small`` is an L2 penalty."""
     prior = estimate_prior(good, mixed)
 
     def slope(weights):
@@ -108,8 +106,7 @@ def fit(good_texts: list[str], mixed_texts: list[str], rounds: int = 600, keep_s
             return -bad_slope
         return prior * good.T @ (logistic(score_good) - 1) / len(good) + bad_slope + keep_small * weights
 
-    weights = descend(slope, good.shape[1], rounds)
-    return QualityModel(weights[:-1], float(weights[-1]), middle, spread, prior)
+    return np.append(descend(slope, good.shape[1], rounds), prior)
 
 
 def scorer(model: QualityModel):
@@ -121,18 +118,38 @@ def scorer(model: QualityModel):
     return score
 
 
-def train(documents: DataFrame, labels: DataFrame, learn: Column, sample: int = 6000,
-          max_chars: int = 20_000) -> QualityModel:
-    """Fit on about ``sample`` texts marked good and as many unlabelled ones.
+def train(documents: DataFrame, labels: DataFrame, learn: Column, sample: int = 6000) -> QualityModel:
+    """Fit on texts marked good and on every unlabelled text that ``learn`` admits, each whole.
 
-    ``learn`` admits the documents to learn from; both samples are chosen by a
-    hash and hold texts of ``max_chars`` characters at most.
+    About ``sample`` of the documents marked good are trusted, chosen by a hash of their
+    id.  The shapes of all unlabelled texts are dealt into parts of about
+    ROWS_PER_PART; a model is fitted on each part and the mean by rows is taken.
+    Repeated rows count once.  Without good or without unlabelled texts every text
+    scores 1.
     """
-    good, _ = labelled_texts(documents, labels.where("quality = 1"), "quality", learn, sample, max_chars)
-    web = documents.select("doc_id", "text").where(learn & (F.length("text") <= max_chars))
-    share = 1.2 * sample / max(1, documents.select("doc_id").count())
-    mixed = sampled(web, "text", share).limit(4 * sample).toArrow().sort_by("text")
-    return fit(good, mixed["text"].to_pylist())
+    marks = labels.where((F.col("quality") == 1) & learn).select("doc_id").distinct()
+    chosen = sampled(marks, "doc_id", sample / max(1, marks.count()))
+    shapes = lambda rows: add_columns(rows, lambda: by_row(lambda text: (shape(text),)), "shape array<double>").distinct()
+    trusted = shapes(documents.join(F.broadcast(chosen), "doc_id", "left_semi")).toArrow()["shape"].to_pylist()
+    web = documents.where(learn)
+    parts = -(-web.select("doc_id").count() // ROWS_PER_PART)
+    if not trusted or not parts:
+        width = len(shape(""))
+        return QualityModel(np.zeros(width), 40.0, np.zeros(width), np.ones(width), 1.0)
+    good = np.array(sorted(trusted))
+    good = good[np.random.default_rng(1).permutation(len(good))]
+    middle, spread = good.mean(0), good.std(0) + 0.02
+
+    def fit_part(rows: pa.Table) -> pa.Table:
+        shapes = np.array(rows["shape"].to_pylist())
+        found = fit(scaled(good, middle, spread), scaled(shapes[np.lexsort(shapes.T)], middle, spread))
+        return pa.table({"place": np.arange(len(found)), "value": found * len(shapes), "rows": np.full(len(found), len(shapes))})
+
+    found = (shapes(web).withColumn("part", F.pmod(F.xxhash64("doc_id", "shape"), F.lit(parts))).groupBy("part")
+             .applyInArrow(fit_part, "place long, value double, rows long")
+             .groupBy("place").agg((F.sum("value") / F.sum("rows")).alias("value")).toArrow().sort_by("place"))
+    *weights, bias, prior = found["value"].to_pylist()
+    return QualityModel(np.array(weights), bias, middle, spread, prior)
 
 
 def score_documents(documents: DataFrame, model: QualityModel, keep=("doc_id",), name: str = "score") -> DataFrame:

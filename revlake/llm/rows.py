@@ -106,5 +106,5 @@ def labelled_texts(documents: DataFrame, labels: DataFrame, label: str, learn: C
         return [], np.zeros(0, int)
     texts = documents.select("doc_id", "text").where(F.length("text") <= max_chars)
     found = (texts.join(F.broadcast(chosen), "doc_id").select("doc_id", "mark", "text")
-             .limit(4 * per_class).toArrow().sort_by([("doc_id", "ascending"), ("text", "ascending")]))
+             .orderBy(F.xxhash64("doc_id", "text")).limit(4 * per_class).toArrow().sort_by([("doc_id", "ascending"), ("text", "ascending")]))
     return found["text"].to_pylist(), found["mark"].to_numpy().astype(int)

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revlake.llm.graphs import connected_components, saved
-from revlake.llm.rows import add_columns, by_row
+from revlake.llm.rows import add_columns, by_row, free_name
 from revlake.llm.similar_sets import mixed
 
 KINDS = ("email", "ip", "card", "phone", "term")
@@ -100,15 +100,19 @@ def sketch(terms: Iterable[str]) -> np.ndarray:
     return least.astype(np.int64)
 
 
+def long_hash(text: str) -> int:
+    """A 64-bit hash, so that different people or texts are not taken for one in a large corpus."""
+    return int.from_bytes(blake2b(text.encode(), digest_size=8).digest(), "big", signed=True)
+
+
 def entity_text(text: str | None) -> tuple:
     """A hash of a text that holds entities, the hashes of their values, its terms and their sketch; else nulls."""
     spans = find_patterns(text or "")
     if not spans:
         return None, None, None, None
-    entities = {zlib.crc32(text[start:end].lower().encode()) << 3 | KINDS.index(kind) for kind, start, end in spans}
+    entities = {long_hash(f"{kind}:{text[start:end].lower()}") for kind, start, end in spans}
     terms = {word.group().lower() for word in term_places(text, spans)}
-    copy = int.from_bytes(blake2b(text.encode(), digest_size=8).digest(), "big", signed=True)
-    return copy, [*entities], [*terms], sketch(terms)
+    return long_hash(text), [*entities], [*terms], sketch(terms)
 
 
 def near_copies(texts: DataFrame) -> DataFrame:
@@ -191,32 +195,34 @@ def generalise(text: str, spans: Iterable[Span]) -> str:
     return "".join([*parts, text[done:]])
 
 
-def sanitise(documents: DataFrame, terms: DataFrame, keep=("doc_id",), clean_text: str = "clean_text") -> DataFrame:
+def sanitise(documents: DataFrame, terms: DataFrame, keep=("doc_id",), clean_text: str = "clean_text",
+             spans: str = "spans") -> DataFrame:
     """The columns ``keep``, all ``spans`` of each text and the text without them.
 
     Spans are (kind, start, end) in characters, patterns first and then terms,
     by start.  Null counts as an empty text; repeated rows stay.
     """
     passes = max(1, -(-terms.count() // TERMS_PER_PASS))
-    spans = "array<struct<kind:string,start:int,end:int>>"
+    whole, unused = free_name(documents, "whole_text"), free_name(documents, "unused")
+    earlier = [free_name(documents, f"earlier_spans{number}") for number in range(passes)]
+    rows = documents.withColumn(whole, F.col("text"))
     for number in range(passes):
         part = terms.where(F.crc32("term") % passes == number)
         known = frozenset(part.select("term").toArrow()["term"].to_pylist())
+        last = number == passes - 1
 
-        def find(text: str | None, found: list | None = None, known=known):
+        def find(text: str | None, found: list | None = None, known=known, last=last):
             text = text or ""
             spans = find_patterns(text) if found is None else [(s["kind"], s["start"], s["end"]) for s in found]
+            base = [span for span in spans if span[0] != "term"]
+            hidden = spans[len(base):]
             if known:
-                base = [span for span in spans if span[0] != "term"]
-                spans += [("term", *word.span()) for word in term_places(text, base) if word.group().lower() in known]
-            return spans, generalise(text, spans)
-
-        name = f"spans_{number}"
-        if number == 0:
-            rows = add_columns(documents, lambda find=find: by_row(find), f"{name} {spans}, `{clean_text}` string",
-                               keep=[*dict.fromkeys([*keep, *(["text"] if passes > 1 else [])])])
-        else:
-            rows = add_columns(rows.drop(clean_text), lambda find=find: by_row(find),
-                               f"{name} {spans}, `{clean_text}` string", ("text", f"spans_{number - 1}"),
-                               [*dict.fromkeys([*keep, "text"])])
-    return rows.select(*keep, F.col(name).alias("spans"), clean_text)
+                hidden += [("term", *word.span()) for word in term_places(text, base) if word.group().lower() in known]
+            spans = base + sorted(hidden)
+            return spans, generalise(text, spans) if last else None
+
+        names = (spans, clean_text) if last else (earlier[number], unused)
+        rows = add_columns(rows, lambda find=find: by_row(find),
+                           f"`{names[0]}` array<struct<kind:string,start:int,end:int>>, `{names[1]}` string",
+                           (whole, *([earlier[number - 1]] if number else [])), (*keep, *(() if last else (whole,))))
+    return rows

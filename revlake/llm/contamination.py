@@ -7,9 +7,8 @@ each hit, and marks the words that any true hit covers.
 
 from __future__ import annotations
 
-import hashlib
 import re
-from collections import defaultdict
+from array import array
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -19,7 +18,7 @@ from revlake.llm.rows import add_columns, by_row, free_name
 
 WINDOW = 10
 #: Characters of benchmark text sent to the tasks at once; more go in further passes.
-CHARS_PER_PASS = 50_000_000
+CHARS_PER_PASS = 20_000_000
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 #: Lower case for A-Z, and a space for every other ASCII byte that is in no word.
 NORMAL = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b > 127 else 32 for b in range(256))
@@ -31,21 +30,25 @@ def words_of(text: str | None) -> list[bytes]:
 
 
 class WindowSet:
-    """The windows of benchmark items by hash, and the words and items behind them."""
+    """The windows of benchmark items: sorted hashes, and where each window starts among the items' words."""
 
     def __init__(self, items: list[tuple[str, str | None]]):
         self.numbers: dict[bytes, int] = {}
-        windows: dict[tuple[int, ...], set[str]] = defaultdict(set)
-        for item, text in items:
-            ids = [self.numbers.setdefault(word, len(self.numbers) + 1) for word in words_of(text)]
-            for start in range(max(1, len(ids) - WINDOW + 1) if ids else 0):
-                windows[tuple(ids[start:start + WINDOW])].add(item)
-        self.by_size: dict[int, dict[int, list[tuple[int, ...]]]] = {}
-        self.items = dict(windows)
-        for window in windows:
-            code = int(self.codes(np.array(window, np.int64), len(window))[0])
-            self.by_size.setdefault(len(window), {}).setdefault(code, []).append(window)
-        self.hashes = {size: np.array(sorted(codes), np.int64) for size, codes in self.by_size.items()}
+        self.items, words, ends = [item for item, _ in items], array("i"), [0]
+        for _, text in items:
+            words.extend(self.numbers.setdefault(word, len(self.numbers) + 1) for word in words_of(text))
+            ends.append(len(words))
+        self.words, self.ends = np.array(words, np.int32), np.array(ends)
+        lengths = np.minimum(np.diff(self.ends), WINDOW)
+        self.windows: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        for size in np.unique(lengths[lengths > 0]).tolist():
+            starts = np.zeros(len(self.words), bool)
+            for item in np.flatnonzero(lengths == size):
+                starts[ends[item]:ends[item + 1] - size + 1] = True
+            starts = np.flatnonzero(starts)
+            codes = self.codes(self.words, size)[starts]
+            order = np.argsort(codes)
+            self.windows[size] = codes[order], starts[order]
 
     @staticmethod
     def codes(ids: np.ndarray, size: int) -> np.ndarray:
@@ -55,24 +58,35 @@ class WindowSet:
             total = (total * 1_000_003 + ids[shift:shift + len(total)]) ^ (total >> 29)
         return total
 
+    def items_with(self, window: np.ndarray, code: int) -> set[str]:
+        """The items that hold ``window``, compared word by word."""
+        codes, starts = self.windows[len(window)]
+        starts = starts[slice(*np.searchsorted(codes, [code, code + 1]))]
+        for shift, word in enumerate(window):
+            starts = starts[self.words[starts + shift] == word]
+        return {self.items[item] for item in np.searchsorted(self.ends, starts, side="right") - 1}
+
     def scan(self, words: list[bytes]) -> tuple[np.ndarray, set[str]]:
         """Which words lie in a benchmark window, and the items of those windows."""
         hit, found = np.zeros(len(words), bool), set()
         ids = np.fromiter((self.numbers.get(word, 0) for word in words), np.int64, len(words))
         strange = np.append(0, np.cumsum(ids == 0))
-        for size, hashes in self.hashes.items():
+        for size, (hashes, _) in self.windows.items():
             if len(words) < size:
                 continue
             starts = np.flatnonzero(strange[size:] == strange[:-size])
             if not len(starts):
                 continue
-            codes = self.codes(ids, size)[starts]
-            place = np.minimum(np.searchsorted(hashes, codes), len(hashes) - 1)
-            for start, code in zip(starts[hashes[place] == codes].tolist(), codes[hashes[place] == codes].tolist()):
-                window = tuple(ids[start:start + size].tolist())
-                if window in self.by_size[size][code]:
+            codes, known = self.codes(ids, size)[starts], {}
+            near = hashes[np.minimum(np.searchsorted(hashes, codes), len(hashes) - 1)] == codes
+            for start, code in zip(starts[near].tolist(), codes[near].tolist()):
+                window = ids[start:start + size]
+                key = window.tobytes()
+                if key not in known:
+                    known[key] = self.items_with(window, code)
+                    found |= known[key]
+                if known[key]:
                     hit[start:start + size] = True
-                    found |= self.items[window]
         return hit, found
 
 
@@ -95,6 +109,7 @@ def find_overlap(documents: DataFrame, benchmark: DataFrame, keep=("doc_id",), n
     passes = size // CHARS_PER_PASS + 1
     kind = "struct<n_words:long, hits:array<struct<start:int,end:int>>, items:array<string>>"
     texts = free_name(documents, "whole_text")
+    earlier = [free_name(documents, f"earlier_overlap{number}") for number in range(passes)]
     rows = documents.withColumn(texts, F.col("text"))
     for number in range(passes):
         part = benchmark.where(F.pmod(F.xxhash64("text"), F.lit(passes)) == number)
@@ -113,8 +128,8 @@ def find_overlap(documents: DataFrame, benchmark: DataFrame, keep=("doc_id",), n
             return by_row(lambda *values: [dict(zip(("n_words", "hits", "items"), scan(*values)[0]))])
 
         last = number == passes - 1
-        rows = add_columns(rows, start, f"`{name}{'' if last else number}` {kind}",
-                           (texts, *([f"{name}{number - 1}"] if number else [])), (*keep, *(() if last else (texts,))))
+        rows = add_columns(rows, start, f"`{name if last else earlier[number]}` {kind}",
+                           (texts, *([earlier[number - 1]] if number else [])), (*keep, *(() if last else (texts,))))
     return rows
 
 

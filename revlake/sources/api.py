@@ -3,7 +3,8 @@
 Listing pages are read by a Python data source: partition ``i`` of ``n``
 reads pages ``i+1, i+1+n, ...`` until it meets an empty page, so ``n`` tasks
 page the listing in parallel (every page after the first empty one is
-assumed empty).  Details are fetched by ``mapInPandas``;
+assumed empty).  The same source can be read as a stream that keeps its
+page between runs.  Details are fetched by ``mapInPandas``;
 the number of partitions bounds the request concurrency.  Attempts are
 bounded, with exponential back-off on 404, 429, 5xx and connection errors,
 and a request that never succeeds is returned with its last status so the
@@ -26,7 +27,7 @@ from dataclasses import dataclass, replace
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition, SimpleDataSourceStreamReader
 
 Transport = Callable[[str, dict], tuple]
 RETRIED = {404, 429, 500, 502, 503, 504}
@@ -113,19 +114,43 @@ class ListingReader(DataSourceReader):
     def partitions(self):
         return [_Stride(i, self.stride) for i in range(self.stride)]
 
+    def page(self, number: int) -> list[tuple]:
+        """The entries of one page; none behind the end of the listing."""
+        params = {**self.params, "page": str(number), "per_page": str(self.per_page)}
+        _, status, body = self.policy.call(self.transport, self.url, params)
+        if status != 200:
+            raise RuntimeError(f"listing page {number} of {self.url} failed with status {status}")
+        return [(number, position, item.get("id")) for position, item in enumerate(json.loads(body).get("bikes", []))]
+
     def read(self, partition: _Stride) -> Iterator[tuple]:
-        page = partition.index + 1
-        while True:
-            params = {**self.params, "page": str(page), "per_page": str(self.per_page)}
-            _, status, body = self.policy.call(self.transport, self.url, params)
-            if status != 200:
-                raise RuntimeError(f"listing page {page} of {self.url} failed with status {status}")
-            ids = [item.get("id") for item in json.loads(body).get("bikes", [])]
-            if not ids:
-                return
-            for position, bike_id in enumerate(ids):
-                yield page, position, bike_id
-            page += partition.count
+        number = partition.index + 1
+        while entries := self.page(number):
+            yield from entries
+            number += partition.count
+
+
+class ListingStream(SimpleDataSourceStreamReader):
+    """A listing as a stream whose offset is the next page, so that a stopped crawl goes on there.
+
+    One batch holds ``pages_per_batch`` pages of ids at most.
+    """
+
+    def __init__(self, listing: ListingReader, pages_per_batch: int):
+        self.listing, self.pages_per_batch = listing, pages_per_batch
+
+    def initialOffset(self) -> dict:
+        return {"page": 1}
+
+    def read(self, start: dict) -> tuple[Iterator[tuple], dict]:
+        found, number = [], start["page"]
+        while number < start["page"] + self.pages_per_batch and (entries := self.listing.page(number)):
+            found += entries
+            number += 1
+        return iter(found), {"page": number}
+
+    def readBetweenOffsets(self, start: dict, end: dict) -> Iterator[tuple]:
+        for number in range(start["page"], end["page"]):
+            yield from self.listing.page(number)
 
 
 def listing_source(transport: Transport = http_transport, policy: RetryPolicy = RetryPolicy()) -> type:
@@ -142,6 +167,9 @@ def listing_source(transport: Transport = http_transport, policy: RetryPolicy =
         def reader(self, schema):
             return ListingReader(self.options, transport, policy)
 
+        def simpleStreamReader(self, schema):
+            return ListingStream(self.reader(schema), int(self.options.get("pages_per_batch", 100)))
+
     return RestListing
 
 
@@ -155,6 +183,19 @@ def read_listing(spark: SparkSession, url: str, partitions: int = 4, per_page: i
             .load())
 
 
+def stream_listing(spark: SparkSession, url: str, pages_per_batch: int = 100, per_page: int = 100,
+                   params: dict | None = None, transport: Transport = http_transport,
+                   policy: RetryPolicy = RetryPolicy()) -> DataFrame:
+    """The same ids as a stream, page after page; :func:`fetch_details` may follow in the same query.
+
+    The query's checkpoint remembers the page.  A new crawl needs a new checkpoint.
+    """
+    spark.dataSource.register(listing_source(transport, policy))
+    return (spark.readStream.format("rest_listing").option("url", url).option("pages_per_batch", str(pages_per_batch))
+            .option("per_page", str(per_page)).option("params", json.dumps(params or {"stolenness": "all"}))
+            .load())
+
+
 def fetch_details(entries: DataFrame, url_template: str, partitions: int = 16,
                   transport: Transport = http_transport, policy: RetryPolicy = RetryPolicy(),
                   requests_per_second: float | None = None) -> DataFrame:

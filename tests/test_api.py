@@ -7,12 +7,13 @@ import pickle
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from revlake.operators.crawl import DETAIL_RECORD, CrawlFailed
 from revlake.plans.live import collect_live
-from revlake.sources.api import KeptConnections, RetryPolicy, fetch_details, read_listing
+from revlake.sources.api import KeptConnections, RetryPolicy, fetch_details, read_listing, stream_listing
 from revlake.sources.landing import read_landing
 
 NO_WAIT = RetryPolicy(max_attempts=3, base_delay=0.0)
@@ -76,6 +77,44 @@ def test_live_crawl_lands_complete_pages_and_names_failures(spark, tmp_path):
     assert [api.requests(i) for i in range(250)] == [3 if i in (7, 109) else 1 for i in range(250)]
 
 
+class CutOffApi(FakeApi):
+    """Notes the listing pages asked for in ``log``; from page ``down`` on it does not answer."""
+
+    def __init__(self, n: int, log: Path, down: int):
+        super().__init__(n, log)
+        self.down = down
+
+    def __call__(self, url, params):
+        if "page" in params:
+            if int(params["page"]) >= self.down:
+                return 503, ""
+            with open(self.log / f"page-{params['page']}", "a") as noted:
+                noted.write(".")
+        return super().__call__(url, params)
+
+
+def test_a_stopped_crawl_goes_on_at_its_page(spark, tmp_path):
+    log = tmp_path / "log"
+    log.mkdir()
+
+    def crawl(down):
+        listed = stream_listing(spark, "https://api.invalid/search", pages_per_batch=1, per_page=10,
+                                transport=CutOffApi(45, log, down), policy=NO_WAIT)
+        return (fetch_details(listed, "https://api.invalid/bikes/{}", partitions=2, transport=FakeApi(45), policy=NO_WAIT)
+                .writeStream.format("parquet").option("path", f"{tmp_path}/details")
+                .option("checkpointLocation", f"{tmp_path}/checkpoint").start())
+
+    with pytest.raises(StreamingQueryException, match="page 4 of .* failed with status 503"):
+        crawl(down=4).awaitTermination(60)
+    before = {noted.name: noted.read_text() for noted in log.iterdir()}
+    assert set(before) == {"page-1", "page-2", "page-3"}
+    query = crawl(down=100)
+    query.processAllAvailable()
+    query.stop()
+    assert all((log / name).read_text() == before[name] for name in ("page-1", "page-2"))
+    assert sorted(row["bike_id"] for row in spark.read.parquet(f"{tmp_path}/details").collect()) == [*range(45)]
+
+
 class FakeServer:
     """Stands in for connections to one host: answers from a list, and notes what is asked of it."""
 

@@ -22,7 +22,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revlake.llm.graphs import connected_components, saved
@@ -281,9 +281,9 @@ def grouped(documents: DataFrame, width: int, threshold: float) -> DataFrame:
     profiles = saved(add_columns(keyed, profile, "n_shingles long, class long, parts array<long>, signature binary",
                                  keep=("doc_id", "row")), "shingle-profiles")
     parts = profiles.select("class", F.explode("parts").alias("part"))
-    same = Window.partitionBy("part")
-    edges = (parts.select("part", F.col("class").alias("b"), F.min("class").over(same).alias("a"),
-                          F.max("class").over(same).alias("last")).where("a < last").select("a", "b"))
+    # Grouping adds up within each task first, so a part that very many sets share costs no task more than others.
+    shared = parts.groupBy("part").agg(F.min("class").alias("a"), F.max("class").alias("last")).where("a < last")
+    edges = parts.join(shared, "part").select("a", F.col("class").alias("b"))
     families = saved(connected_components(edges), "families")
 
     # Only the first copy in each task has a signature, so a text with very many copies brings few rows here.

@@ -90,20 +90,46 @@ def test_rules_reject_junk_and_read_the_same_in_spark(labelled):
     assert rules.train(documents, labels.limit(0), F.lit(True)) == []
 
 
-def test_class_chances_add_up_to_one_and_training_helps():
+def vocabulary_of(counts: dict[bytes, int], own: int, unknown: int = 0) -> language_model.Vocabulary:
+    """A vocabulary of the given words and of ``unknown`` others that occur once."""
+    sizes = np.array([*counts.values()], float)
+    return language_model.Vocabulary([*counts], sizes, own, int(sizes.sum()) + unknown, len(counts) + unknown)
+
+
+def test_chances_of_all_words_add_up_to_one_and_training_helps():
+    counts = {b"": 3000, **{b"word %d" % number: 3000 - number for number in range(40)}, b"rare": 9, b"rarer": 2}
+    vocabulary = vocabulary_of(counts, 41, unknown=5)
+    state = np.tile(np.arange(41), 3000)
     chance = np.random.default_rng(0)
-    size = language_model.Bilinear.SIZE
-    word = np.tile(np.arange(20), 3000)
-    context = language_model.with_context([word])
-    shares = (np.bincount(word, minlength=size) + 0.5) / (len(word) + 0.5 * size)
-    model = language_model.Bilinear.first(shares)
-    speed = language_model.Bilinear(np.zeros_like(model.parameters))
+    model = language_model.Bilinear(vocabulary)
+    context = language_model.with_context([state], model.start)
     before = model.log_chances(*context).mean()
-    for _ in range(10):
-        order = chance.permutation(len(word))
+    for _ in range(3):
+        order = chance.permutation(len(state))
         for start in range(0, len(order), 2000):
-            model.train(*(part[order[start:start + 2000]] for part in context), shares, speed, chance)
+            model.train(*(part[order[start:start + 2000]] for part in context), chance)
     assert model.log_chances(*context).mean() > before + 1
-    all_words = np.arange(size)
-    total = np.exp(model.log_chances(np.full(size, 3), np.full(size, 4), all_words).astype(float)).sum()
-    assert abs(total - 1) < 1e-3
+    words = vocabulary.look_up([*counts, b"unseen"])
+    states = vocabulary.states[words].astype(int)
+    chances = np.exp(model.log_chances(np.full(len(states), 3), np.full(len(states), 4), states).astype(float))
+    assert np.isfinite(vocabulary_of({b"": 2, b"a": 3}, 2).inner).all()
+    # Of the words that no task knows, five occurred once and one is unseen.
+    times = np.append(np.ones(len(counts)), 5 * 1.5 + 0.5)
+    assert abs((chances * 10 ** vocabulary.inner[words] * times).sum() - 1) < 1e-3
+
+
+def test_words_with_a_vector_grow_with_the_corpus(spark):
+    counts = spark.range(1, 401).selectExpr("cast(cast(id as string) as binary) as word", "id as n")
+    sizes = [language_model.summarise(counts.withColumn("n", F.col("n") * times)).own for times in (1, 2, 4)]
+    assert sizes == [302, 352, 377]
+
+
+def test_scores_do_not_depend_on_partitions(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "LEAST_COUNT", 5)
+    monkeypatch.setattr(language_model, "PART", 2000)
+    chance = np.random.default_rng(2)
+    rows = [(number, " ".join(f"w{word}" for word in chance.zipf(1.5, 40) % 50)) for number in range(200)]
+    texts = spark.createDataFrame([*rows, (None, None), (7, "")], "doc_id long, text string")
+    found = [sorted((str(row["doc_id"]), row["n_tokens"], round(row["score"], 3)) for row in
+                    language_model.score_documents(texts.repartition(parts), F.lit(True)).collect()) for parts in (1, 5)]
+    assert found[0] == found[1] and len(found[0]) == 202

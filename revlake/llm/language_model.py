@@ -252,7 +252,7 @@ def train(texts: DataFrame, vocabulary: Vocabulary) -> Bilinear:
 
     model, parts = Bilinear(vocabulary), 1 + vocabulary.total // PART
     found = (texts.groupBy(F.pmod("key", F.lit(parts)).alias("part"))
-             .applyInArrow(learn, "place long, moved double, " + ", ".join(f"{name} float" for name in names))
+             .applyInArrow(learn, "place long, moved float, " + ", ".join(f"{name} float" for name in names))
              .groupBy("place").agg(*((F.sum(F.col(name) * F.col("moved")) / F.sum("moved")).cast("float").alias(name) for name in names))
              .toArrow())
     if found.num_rows:

@@ -22,7 +22,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlake.llm.graphs import connected_components, saved
@@ -45,6 +45,8 @@ LARGEST_SET = 1 << 31
 SETS_PER_SLICE = 8_000
 #: Shingles in one slice of a tile; larger tiles are compared slice by slice.
 SHINGLES_PER_SLICE = 1_000_000
+#: Shingles whose parts one task sorts.
+SHINGLES_PER_TASK = 2_000_000
 #: Buckets of the filter for rows to read again; its size does not grow with the corpus.
 BUCKETS = 1 << 22
 
@@ -181,6 +183,25 @@ def signed(values: np.ndarray) -> np.ndarray:
     return values.view(np.int64)
 
 
+def held_once(parts: list[np.ndarray], names: np.ndarray) -> list[np.ndarray]:
+    """The parts of several sets, each left to the first set that has it.
+
+    Each other set that had it gets one part instead that only it and the first set
+    share, so the same sets hang together, however many have a part in common.
+    """
+    owner = np.repeat(np.arange(len(parts)), [*map(len, parts)])
+    values = np.concatenate(parts)
+    order = np.argsort(values, kind="stable")
+    values, owner = values[order], owner[order]
+    first = changes(values)
+    lead = owner[first][np.cumsum(first) - 1]
+    lead, other = np.divmod(np.unique((lead * len(parts) + owner)[lead != owner]), len(parts))
+    pair = mixed(mixed(names[lead]) + names[other])
+    values, owner = np.concatenate([values[first], pair, pair]), np.concatenate([owner[first], lead, other])
+    values = values[np.argsort(owner, kind="stable")]
+    return np.split(values, np.cumsum(np.bincount(owner, minlength=len(parts)))[:-1])
+
+
 def overlap(left: np.ndarray, right: np.ndarray) -> int:
     """Size of the intersection of two sorted arrays without repeats."""
     place = np.searchsorted(right, left)
@@ -268,22 +289,24 @@ def grouped(documents: DataFrame, width: int, threshold: float) -> DataFrame:
         def once(name, found):
             """A class's parts and signature when the task first meets it: copies of one text add nothing."""
             if name is None or name in seen:
-                return signed(found[:0]), None
+                return found[:0], None
             seen.add(name)
-            return signed(bands.part_hashes(found)), bands.signature(found)
+            return bands.part_hashes(found), bands.signature(found)
 
         def describe(texts):
             sets = [shingle_set(text, hashes, width) for text in texts]
             names = [int(signed(mixed(found + np.uint64(len(found))).sum(keepdims=True))[0]) if len(found) else None for found in sets]
-            return [*map(len, sets)], names, *zip(*map(once, names, sets))
+            parts, signatures = zip(*map(once, names, sets))
+            parts = held_once(parts, np.array([name or 0 for name in names], np.int64).view(np.uint64))
+            return [*map(len, sets)], names, [*map(signed, parts)], signatures
         return describe
 
     profiles = saved(add_columns(keyed, profile, "n_shingles long, class long, parts array<long>, signature binary",
                                  keep=("doc_id", "row")), "shingle-profiles")
-    parts = profiles.select("class", F.explode("parts").alias("part"))
-    # Grouping adds up within each task first, so a part that very many sets share costs no task more than others.
-    shared = parts.groupBy("part").agg(F.min("class").alias("a"), F.max("class").alias("last")).where("a < last")
-    edges = parts.join(shared, "part").select("a", F.col("class").alias("b"))
+    tasks = -(-(profiles.agg(F.sum("n_shingles")).first()[0] or 1) // SHINGLES_PER_TASK)
+    parts = profiles.select("class", F.explode("parts").alias("part")).repartition(max(8, tasks), "part")
+    # Parts are shuffled once. One that very many sets share comes once from each batch of texts, so no task gets them all.
+    edges = parts.select(F.min("class").over(Window.partitionBy("part")).alias("a"), F.col("class").alias("b")).where("a < b")
     families = saved(connected_components(edges), "families")
 
     # Only the first copy in each task has a signature, so a text with very many copies brings few rows here.

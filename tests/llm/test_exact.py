@@ -98,6 +98,14 @@ def test_near_duplicates_equal_all_pairs(spark, odd_texts, width, threshold, mon
     assert as_rows(found, "doc_id", "n_shingles", "component_id") == components(rows, width, threshold)
 
 
+def test_a_part_that_many_sets_share_stays_with_one_of_them():
+    common, names = np.arange(50, dtype=np.uint64), np.arange(1, 1001, dtype=np.uint64)
+    parts = [np.append(common, name << np.uint64(32)) for name in names] + [common[:0]]
+    found = similar_sets.held_once(parts, np.append(names, np.uint64(0)))
+    assert sum(map(len, found)) == 50 + 1000 + 2 * 999 and not len(found[-1])
+    assert all(len(np.intersect1d(found[0], other)) == 1 for other in found[1:-1])
+
+
 def test_near_duplicates_of_nothing(empty):
     assert similar_sets.near_duplicates(empty).count() == 0
 

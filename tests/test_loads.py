@@ -12,7 +12,7 @@ from revlake.functions.dates import parse_run_date_text
 from revlake.operators.skew import SkewSettings
 from revlake.operators.versions import plan_load
 from revlake.plans import loads
-from revlake.plans.loads import load_landed
+from revlake.plans.loads import landed_on, load_landed
 from revlake.sources.history import align_to, history_or_empty, read_history
 
 SCHEMA = T.StructType([
@@ -164,3 +164,10 @@ def test_load_that_stopped_between_passes_goes_on(spark, tmp_path, monkeypatch):
 
 def test_run_date_between_tabs():
     assert parse_run_date_text("\t2024-4-1\n") == date(2024, 4, 1)
+
+
+def test_a_day_is_found_by_its_typed_dates(spark):
+    typed = ["2024-4-1", " 2024-04-01", "2024-04-1", "2024-4-2", "2024-14-1", None]
+    landed = spark.createDataFrame([*enumerate(typed)], "id long, run_date string")
+    assert sorted(row["id"] for row in landed_on(landed, date(2024, 4, 1)).collect()) == [0, 1, 2]
+    assert landed_on(landed, date(2024, 4, 3)).count() == 0

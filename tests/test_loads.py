@@ -171,3 +171,20 @@ def test_a_day_is_found_by_its_typed_dates(spark):
     landed = spark.createDataFrame([*enumerate(typed)], "id long, run_date string")
     assert sorted(row["id"] for row in landed_on(landed, date(2024, 4, 1)).collect()) == [0, 1, 2]
     assert landed_on(landed, date(2024, 4, 3)).count() == 0
+
+
+def test_no_load_sorts_whole_records_to_find_first_rows(spark):
+    """Texts of landed rows reach the join with the new versions before any ranking."""
+    empty = spark.createDataFrame([], "id bigint, registration_updated_at bigint")
+    plan = plan_load(empty, landed(spark, GOLDEN).where("slot > 0"), [date(2023, 2, 27)])._jdf.queryExecution().optimizedPlan()
+
+    def nearest(node, above=None):
+        name = node.nodeName()
+        above = name if name in ("Join", "WindowGroupLimit", "Window") else above
+        below = [node.children().apply(number) for number in range(node.children().size())]
+        if not below:
+            return [above] if "title" in node.output().mkString() else []
+        # A column that the parent does not ask for is not carried along.
+        return [found for child in below if "title" in child.output().mkString() for found in nearest(child, above)]
+
+    assert nearest(plan) == ["Join"]

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from array import array
+from collections.abc import Callable
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -96,7 +97,8 @@ def runs(hit: np.ndarray) -> list[tuple[int, int]]:
     return [*zip(edges[::2].tolist(), edges[1::2].tolist())]
 
 
-def find_overlap(documents: DataFrame, benchmark: DataFrame, keep=("doc_id",), name: str = "overlap") -> DataFrame:
+def find_overlap(documents: DataFrame, benchmark: DataFrame, keep=("doc_id",), name: str = "overlap",
+                 then: Callable[[str | None, dict], tuple] | None = None, added: str = "") -> DataFrame:
     """The columns ``keep`` and what of each text is in a benchmark item.
 
     ``name`` is a struct of n_words, ``hits`` (runs of words as start and end,
@@ -104,6 +106,7 @@ def find_overlap(documents: DataFrame, benchmark: DataFrame, keep=("doc_id",), n
     words; an item of fewer is one window, an item without words none.  Null
     texts have no words, a null item id counts as empty text, repeated rows stay.
     A large benchmark is sent in parts, each with its own pass over the texts.
+    ``then`` gets each text and its overlap, and returns values for the columns ``added``.
     """
     size = benchmark.agg(F.sum(F.length("text") + 20).alias("size")).first()["size"] or 0
     passes = size // CHARS_PER_PASS + 1
@@ -116,7 +119,10 @@ def find_overlap(documents: DataFrame, benchmark: DataFrame, keep=("doc_id",), n
         items = part.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item"), "text").toArrow()
         pairs = [*zip(items["item"].to_pylist(), items["text"].to_pylist())]
 
-        def start(pairs=pairs):
+        last = number == passes - 1
+        finish = then if last else None
+
+        def start(pairs=pairs, finish=finish):
             windows = WindowSet(pairs)
 
             def scan(text, earlier=None):
@@ -124,11 +130,13 @@ def find_overlap(documents: DataFrame, benchmark: DataFrame, keep=("doc_id",), n
                 hit, found = windows.scan(words)
                 for run in earlier["hits"] if earlier else ():
                     hit[run["start"]:run["end"]] = True
-                return ((len(words), runs(hit), sorted(found.union(earlier["items"] if earlier else ()))),)
-            return by_row(lambda *values: [dict(zip(("n_words", "hits", "items"), scan(*values)[0]))])
+                hits = [{"start": first, "end": end} for first, end in runs(hit)]
+                overlap = {"n_words": len(words), "hits": hits, "items": sorted(found.union(earlier["items"] if earlier else ()))}
+                return overlap, *(finish(text, overlap) if finish else ())
+            return by_row(scan)
 
-        last = number == passes - 1
-        rows = add_columns(rows, start, f"`{name if last else earlier[number]}` {kind}",
+        columns = f"`{name}` {kind}{', ' if added else ''}{added}" if last else f"`{earlier[number]}` {kind}"
+        rows = add_columns(rows, start, columns,
                            (texts, *([earlier[number - 1]] if number else [])), (*keep, *(() if last else (texts,))))
     return rows
 
@@ -149,9 +157,6 @@ def remove_overlap(documents: DataFrame, benchmark: DataFrame, most: float = 0.5
     The words of each hit are cut out of the text; a document of which more than
     the share ``most`` is hit goes as a whole.
     """
-    name = free_name(documents, "overlap")
-    found = find_overlap(documents, benchmark, documents.columns, name)
-
     def cut(text, overlap):
         hits = [(run["start"], run["end"]) for run in overlap["hits"]]
         if not hits:
@@ -163,7 +168,8 @@ def remove_overlap(documents: DataFrame, benchmark: DataFrame, most: float = 0.5
             done = places[end - 1][1]
         return "".join([*parts, text[done:]]), sum(e - s for s, e in hits) <= most * overlap["n_words"]
 
-    new, keeps = free_name(found, "new_text"), free_name(found, "keeps")
-    cleaned = add_columns(found, lambda: by_row(cut), f"`{new}` string, `{keeps}` boolean", ("text", name), documents.columns)
+    name, new, keeps = (free_name(documents, stem) for stem in ("overlap", "new_text", "keeps"))
+    others = [column for column in documents.columns if column != "text"]
+    cleaned = find_overlap(documents, benchmark, others, name, cut, f"`{new}` string, `{keeps}` boolean")
     return cleaned.where(F.col(keeps)).select(
         *(F.col(new).alias(column) if column == "text" else F.col(column) for column in documents.columns))

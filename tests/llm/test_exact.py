@@ -308,3 +308,11 @@ def test_components_of_long_chains_and_repeated_links(spark, monkeypatch):
     edges = spark.createDataFrame(links, "a long, b long").repartition(5)
     found = {row["node"]: row["root"] for row in graphs.connected_components(edges).collect()}
     assert found == {**{node: min(order[:401]) for node in order[:401]}, **{node: min(order[450:452]) for node in order[450:452]}}
+
+
+def test_benchmark_passages_are_cut_in_the_pass_that_finds_them(spark):
+    docs = spark.createDataFrame([(1, "a b c, d")], "doc_id long, text string")
+    items = spark.createDataFrame([("x", "b C")], "item_id string, text string")
+    cleaned = contamination.remove_overlap(docs, items)
+    assert [tuple(row) for row in cleaned.collect()] == [(1, "a , d")]
+    assert cleaned._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1

@@ -51,7 +51,9 @@ def shortened(links: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """The component of every node of ``edges`` (columns a, b): node, root, its smallest node.
 
-    Each task first shortens the chains among its own links.  Then nodes hang ever
+    Each task first shortens the chains among its own links, all of a node's links to
+    smaller ones together, so that few are left however many ways lead through a large
+    component.  Then nodes hang ever
     lower: first the larger neighbours of each node are linked to
     its smallest neighbour, then the smaller ones, until nothing changes.  Each
     step is a grouping and a join, whatever the size of a component; loops from a
@@ -60,7 +62,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     def tidy(links: DataFrame) -> DataFrame:
         return links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct()
 
-    links, mark = saved(shortened(tidy(edges)), "links"), None
+    links, mark = saved(tidy(shortened(tidy(edges).repartition("a"))), "links"), None
     while True:
         now = links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
         if now == mark:

@@ -53,8 +53,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Each task first shortens the chains among its own links, all of a node's links to
     smaller ones together, so that few are left however many ways lead through a large
-    component.  Then nodes hang ever
-    lower: first the larger neighbours of each node are linked to
+    component.  A node with one link, to a smaller node, ends where that one does and waits
+    for it.  The others hang ever lower: first the larger neighbours of each node are linked to
     its smallest neighbour, then the smaller ones, until nothing changes.  Each
     step is a grouping and a join, whatever the size of a component; loops from a
     node to itself and nulls do not count.
@@ -63,11 +63,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
         return links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct()
 
     links, mark = saved(tidy(shortened(tidy(edges).repartition("a"))), "links"), None
+    ends = saved(links.union(links.select("b", "a")).groupBy("a").agg(F.min("b").alias("b"), F.count("*").alias("n"))
+                 .where("n = 1 and a > b").select("a", "b"), "ends")
+    links = saved(links.join(ends, "a", "left_anti"), "links")
     while True:
         now = links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
-        if now == mark:
-            return links.select(F.col("a").alias("node"), F.col("b").alias("root")).union(
-                links.select("b", "b").distinct())
+        if now == mark or not now[0]:
+            break
         mark = now
         both = links.union(links.select("b", "a"))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("least"))
@@ -76,3 +78,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
         least = down.groupBy("a").agg(F.min("b").alias("least"))
         smaller = down.join(least, "a").select("b", "least").union(least.select("a", "least"))
         links = saved(tidy(smaller.toDF("a", "b")), "links")
+    roots = (links.union(links.select("b", "b")).union(ends.select("b", "b")).toDF("node", "root")
+             .groupBy("node").agg(F.min("root").alias("root")))
+    return roots.union(ends.join(roots.withColumnRenamed("node", "b"), "b").select("a", "root"))

@@ -184,20 +184,29 @@ def signed(values: np.ndarray) -> np.ndarray:
 
 
 def held_once(parts: list[np.ndarray], names: np.ndarray) -> list[np.ndarray]:
-    """The parts of several sets, each left to the first set that has it.
+    """The parts of several sets, those of sets that hang together all left to the one with the smallest name.
 
-    Each other set that had it gets one part instead that only it and the first set
-    share, so the same sets hang together, however many have a part in common.
+    Each other set gets one part instead that only it and that set share, so the
+    same sets hang together, by one link each, however many parts they have in common.
     """
-    owner = np.repeat(np.arange(len(parts)), [*map(len, parts)])
+    by_name = np.argsort(signed(names), kind="stable")
+    owner = np.repeat(np.argsort(by_name), [*map(len, parts)])
     values = np.concatenate(parts)
     order = np.argsort(values, kind="stable")
     values, owner = values[order], owner[order]
-    first = changes(values)
-    lead = owner[first][np.cumsum(first) - 1]
-    lead, other = np.divmod(np.unique((lead * len(parts) + owner)[lead != owner]), len(parts))
-    pair = mixed(mixed(names[lead]) + names[other])
-    values, owner = np.concatenate([values[first], pair, pair]), np.concatenate([owner[first], lead, other])
+    changed = changes(values)
+    first, part = np.flatnonzero(changed), np.cumsum(changed) - 1
+    lead, before = np.arange(len(parts)), None
+    while not np.array_equal(lead, before):
+        before, lowest = lead, np.minimum.reduceat(lead[owner], first)[part]
+        lead = before.copy()
+        np.minimum.at(lead, owner, lowest)
+        np.minimum.at(lead, before[owner], lowest)
+        lead = lead[lead]
+    other = np.flatnonzero(lead != np.arange(len(parts)))
+    pair = mixed(mixed(names[by_name[lead[other]]]) + names[by_name[other]])
+    values = np.concatenate([values[first], pair, pair])
+    owner = by_name[np.concatenate([lead[owner[first]], lead[other], other])]
     values = values[np.argsort(owner, kind="stable")]
     return np.split(values, np.cumsum(np.bincount(owner, minlength=len(parts)))[:-1])
 

@@ -106,6 +106,15 @@ def test_a_part_that_many_sets_share_stays_with_one_of_them():
     assert all(len(np.intersect1d(found[0], other)) == 1 for other in found[1:-1])
 
 
+def test_each_set_of_a_group_is_linked_once_however_many_parts_it_shares():
+    names = np.array([7, 3, 9, 5, 8, 0], np.uint64)
+    parts = [np.array(one, np.uint64) for one in ([1, 2], [2, 3], [3, 4, 1], [10, 11], [11, 12, 10], [])]
+    found = similar_sets.held_once(parts, names)
+    assert [*map(len, found)] == [1, 4 + 2, 1, 3 + 1, 1, 0]
+    assert all(len(np.intersect1d(found[lead], found[other])) == 1 for lead, other in ((1, 0), (1, 2), (3, 4)))
+    assert [*map(len, similar_sets.held_once([parts[-1]] * 2, names[:2]))] == [0, 0]
+
+
 def test_near_duplicates_of_nothing(empty):
     assert similar_sets.near_duplicates(empty).count() == 0
 
